@@ -1,0 +1,141 @@
+"""Runnable jobs over a folder of export tables.
+
+Each function takes a SparkSession and a folder holding the Parquet tables
+(``web_events.parquet``, ``export_log.parquet``, ``month_requests.parquet``,
+``month_index.parquet``, ``report_archive.parquet``) plus the job's own
+parameters, and returns a lazy DataFrame (jobs that publish files return what
+they wrote, read back). Defaults describe the January 2027 report.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firstvisit.functions.channels import defaulted
+from firstvisit.functions.urls import is_excluded_landing, landing_path
+from firstvisit.operators import classify, flatten, report, segments
+from firstvisit.plans import pipeline
+from firstvisit.sources.events import read_events, scan_events
+from firstvisit.spec import DEFAULT_SPEC, MANUAL_ATTRIBUTION_SPEC, ReportSpec
+
+START, END = "20270101", "20270131"
+
+
+def table(data_dir: str, name: str) -> str:
+    """Path of one export table inside a data folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def _events(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+    return scan_events(spark, table(data_dir, "web_events"), start, end)
+
+
+# --- scans and per-event views -------------------------------------------------
+
+
+def scan_shards(spark: SparkSession, data_dir: str, start: str = START, end: str = END) -> DataFrame:
+    """Every event row filed in a shard of [start, end], unchanged, repeats kept."""
+    return _events(spark, data_dir, start, end)
+
+
+def flat_events(spark: SparkSession, data_dir: str, start: str = START, end: str = END,
+                spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Scanned events flattened to scalar session, page and traffic columns."""
+    return flatten.flatten_events(_events(spark, data_dir, start, end), spec)
+
+
+def identified_events(spark: SparkSession, data_dir: str, start: str = START, end: str = END,
+                      spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Flattened events with a user and an integer session id: the events that form sessions."""
+    return flatten.identified_events(flat_events(spark, data_dir, start, end, spec))
+
+
+def build_sessions(spark: SparkSession, data_dir: str, start: str = START, end: str = END,
+                   spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per (user, session id) with date, number, last-click traffic and landing URL."""
+    return pipeline.sessions_of(_events(spark, data_dir, start, end), spec)
+
+
+def segment_sessions(spark: SparkSession, data_dir: str, start: str = START, end: str = END,
+                     spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """First-visit sessions that do not land on login or account pages."""
+    sessions = pipeline.sessions_of(_events(spark, data_dir, start, end), spec)
+    return segments.segment_sessions(sessions, spec).select(
+        "user_pseudo_id", "ga_session_id", "session_date", "landing_path"
+    )
+
+
+def landing_paths(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every distinct page URL of the whole export with its path plus query and exclusion flag."""
+    urls = flatten.flatten_events(read_events(spark, table(data_dir, "web_events")), spec)
+    distinct = urls.select("page_location").where(F.col("page_location").isNotNull()).distinct()
+    return distinct.select(
+        "page_location",
+        landing_path("page_location").alias("landing_path"),
+    ).withColumn("excluded", is_excluded_landing("landing_path", spec))
+
+
+def classified_sessions(spark: SparkSession, data_dir: str, start: str = START, end: str = END,
+                        spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Kept first-visit sessions with source/medium and channel; viral sessions dropped."""
+    return pipeline.classified_of(_events(spark, data_dir, start, end), spec).select(
+        "user_pseudo_id", "ga_session_id", "session_date", "source_medium", "channel"
+    )
+
+
+def traffic_channels(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Channel of every distinct traffic tuple in the export, to review the rules against real values."""
+    events = read_events(spark, table(data_dir, "web_events"))
+    campaign = F.col(f"session_traffic_source_last_click.{spec.traffic_field}")
+    tuples = (
+        events.where(campaign.isNotNull())
+        .select(
+            campaign["source"].alias("source"),
+            campaign["medium"].alias("medium"),
+            campaign["primary_channel_group"].alias("upstream_channel"),
+        )
+        .distinct()
+    )
+    return classify.assign_channels(classify.default_traffic(tuples, spec), spec).select(
+        "source", "medium", "upstream_channel", "default_source", "default_medium", "rule_channel", "channel"
+    )
+
+
+def daily_first_visit_users(spark: SparkSession, data_dir: str, start: str = START, end: str = END,
+                            spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Distinct users with a session numbered 1 per session date, before landing and channel rules."""
+    sessions = segments.first_visit_sessions(pipeline.sessions_of(_events(spark, data_dir, start, end), spec))
+    return sessions.groupBy("session_date").agg(F.count_distinct("user_pseudo_id").cast("long").alias("users"))
+
+
+# --- the report and its shapes ---------------------------------------------------
+
+
+def first_visit_report(spark: SparkSession, data_dir: str, start: str = START, end: str = END,
+                       spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Exact distinct first-visit users for a shard range at the five report levels."""
+    return pipeline.first_visit_report(_events(spark, data_dir, start, end), spec)
+
+
+def manual_attribution_report(spark: SparkSession, data_dir: str, start: str = START, end: str = END) -> DataFrame:
+    """The superseded report: traffic from manual campaign tags, channel always from the rules."""
+    return first_visit_report(spark, data_dir, start, end, MANUAL_ATTRIBUTION_SPEC)
+
+
+def report_level(spark: SparkSession, data_dir: str, start: str = START, end: str = END,
+                 level: str = "date_channel", spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """One level of the report with only that level's columns."""
+    return report.report_level(first_visit_report(spark, data_dir, start, end, spec), level)
+
+
+def ordered_channel_totals(spark: SparkSession, data_dir: str, start: str = START, end: str = END,
+                           spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Channel totals with display rank and position."""
+    return report.ordered_channel_totals(first_visit_report(spark, data_dir, start, end, spec), spec)
+
+
+def order_report(spark: SparkSession, data_dir: str, start: str = START, end: str = END,
+                 spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The report with its published row order as ``position``."""
+    return report.order_report(first_visit_report(spark, data_dir, start, end, spec))
