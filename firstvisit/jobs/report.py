@@ -1,4 +1,4 @@
-"""Runnable jobs over a folder of export tables.
+"""Report jobs over a folder of export tables: scans, sessions, segments and the report.
 
 Each function takes a SparkSession and a folder holding the Parquet tables
 (``web_events.parquet``, ``export_log.parquet``, ``month_requests.parquet``,
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstvisit.functions.channels import defaulted
 from firstvisit.functions.urls import is_excluded_landing, landing_path
+from firstvisit.jobs.sql_text import EXCLUDED, JANUARY, RULE_CASE, report_sql, sessions_cte
 from firstvisit.operators import classify, flatten, report, segments
 from firstvisit.plans import pipeline
 from firstvisit.sources.events import read_events, scan_events
@@ -139,3 +139,56 @@ def order_report(spark: SparkSession, data_dir: str, start: str = START, end: st
                  spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """The report with its published row order as ``position``."""
     return report.order_report(first_visit_report(spark, data_dir, start, end, spec))
+
+
+# --- independent DuckDB statements of what these jobs return ------------------------
+# Plain SQL over the export tables registered as views under their own names,
+# written from the report's rules rather than from the Spark code; they fix the
+# January 2027 defaults and serve as test oracles.
+
+
+# Five-level first-visit report for January 2027.
+FIRST_VISIT_REPORT_SQL = report_sql(JANUARY)
+
+# The same report with traffic from the manual campaign tags and no upstream label.
+MANUAL_ATTRIBUTION_REPORT_SQL = report_sql(JANUARY, "manual_campaign", upstream=False)
+
+# Sessions of January 2027 with their traffic and landing URL.
+BUILD_SESSIONS_SQL = f"""WITH {sessions_cte(JANUARY)}
+SELECT user_pseudo_id, ga_session_id, session_date, session_number,
+  t.s AS source, t.m AS medium, t.c AS upstream_channel, landing_url
+FROM sessions"""
+
+# Kept, classified first-visit sessions of January 2027, viral dropped.
+CLASSIFIED_SESSIONS_SQL = f"""WITH {sessions_cte(JANUARY)}
+SELECT user_pseudo_id, ga_session_id, session_date, source_medium, channel
+FROM classified WHERE channel <> '바이럴'"""
+
+# Distinct users with a first session per day of January 2027, before landing and channel rules.
+DAILY_FIRST_VISIT_USERS_SQL = f"""WITH {sessions_cte(JANUARY)}
+SELECT session_date, count(DISTINCT user_pseudo_id)::BIGINT AS users
+FROM sessions WHERE session_number = 1 GROUP BY session_date"""
+
+# Every distinct page URL with its path plus query and exclusion flag.
+LANDING_PATHS_SQL = f"""WITH urls AS (
+  SELECT DISTINCT (list_filter(event_params, lambda p: p.key = 'page_location'))[1].value.string_value AS page_location
+  FROM web_events
+), paths AS (
+  SELECT page_location, coalesce(regexp_extract(page_location, '^https?://[^/#?]+([^#]*)', 1), '') AS landing_path
+  FROM urls WHERE page_location IS NOT NULL
+)
+SELECT page_location, landing_path, {EXCLUDED} AS excluded FROM paths"""
+
+# Channel of every distinct cross-channel traffic tuple in the export.
+TRAFFIC_CHANNELS_SQL = f"""WITH tuples AS (
+  SELECT DISTINCT
+    session_traffic_source_last_click.cross_channel_campaign.source AS source,
+    session_traffic_source_last_click.cross_channel_campaign.medium AS medium,
+    session_traffic_source_last_click.cross_channel_campaign.primary_channel_group AS upstream_channel
+  FROM web_events WHERE session_traffic_source_last_click.cross_channel_campaign IS NOT NULL
+), d AS (
+  SELECT *, coalesce(source, '(direct)') AS src, coalesce(medium, '(none)') AS med FROM tuples
+), r AS (SELECT *, {RULE_CASE} AS rule_channel FROM d)
+SELECT source, medium, upstream_channel, src AS default_source, med AS default_medium, rule_channel,
+  coalesce(upstream_channel, rule_channel) AS channel
+FROM r"""

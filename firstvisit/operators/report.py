@@ -35,13 +35,14 @@ def users_by_levels(classified: DataFrame, keys: list[str] | None = None) -> Dat
     the shuffle, so a hot user is combined map-side and the total level is
     spread by user id. Levels are counted from users, never summed from finer
     ones. ``keys`` (for example ``month``) are added to every grouping set, so
-    many independent reports come out of one pass.
+    many independent reports come out of one pass; they are never rolled up,
+    so their bits of the grouping id are 0 and the level ids stay the same.
     """
     keys = list(keys or [])
     sets = [keys + s for s in GROUPING_SETS]
     grouped = classified.groupingSets(sets, *keys, *REPORT_DIMS).agg(
         F.count_distinct("user_pseudo_id").alias("users"),
-        F.grouping_id(*REPORT_DIMS).alias("gid"),
+        F.grouping_id(*keys, *REPORT_DIMS).alias("gid"),
     )
     return grouped.select(
         *keys,
