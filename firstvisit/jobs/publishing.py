@@ -118,11 +118,16 @@ def backfill_months(spark: SparkSession, data_dir: str, months: tuple[str, ...]
                           dataset, spec)
 
 
-def resume_backfill(spark: SparkSession, data_dir: str, out: str, months: tuple[str, ...] = BACKFILL_MONTHS,
+def resume_backfill(spark: SparkSession, data_dir: str, months: tuple[str, ...] = BACKFILL_MONTHS,
                     allow_partial: bool = False, as_of: str | datetime = DEFAULT_AS_OF,
-                    dataset: str = DEFAULT_DATASET, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Restarts a stopped backfill in ``out``: committed months are kept, the rest published, index last."""
-    target = PublishTarget(out, seed_index=table(data_dir, "month_index"))
+                    dataset: str = DEFAULT_DATASET, out: str | None = None,
+                    spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Restarts a stopped backfill in ``out``: committed months are kept, the rest published, index last.
+
+    Takes the same arguments as :func:`backfill_months`. Without ``out`` there
+    is nothing to resume and the run is a whole backfill in a fresh folder.
+    """
+    target = _target(spark, data_dir, out, "backfill")
     return publish_months(spark, table(data_dir, "web_events"), list(months), target, allow_partial, as_of,
                           dataset, spec, resume=True)
 
