@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 from firstvisit.functions.channels import channel_rank
 from firstvisit.spec import DEFAULT_SPEC, ReportSpec
 
-NULL_STR = F.lit(None).cast("string")
+
+def _null_str():
+    return F.lit(None).cast("string")
 
 
 def document_rows(docs: DataFrame) -> DataFrame:
     """Documents back into long report rows: (month, level, date, channel, source_medium, users)."""
-    total = docs.select("month", F.lit("total").alias("level"), NULL_STR.alias("date"), NULL_STR.alias("channel"),
-                        NULL_STR.alias("source_medium"), F.col("total_users").alias("users"))
+    total = docs.select("month", F.lit("total").alias("level"), _null_str().alias("date"), _null_str().alias("channel"),
+                        _null_str().alias("source_medium"), F.col("total_users").alias("users"))
     by_date = docs.select("month", F.inline("by_date")).select(
-        "month", F.lit("date").alias("level"), "date", NULL_STR.alias("channel"), NULL_STR.alias("source_medium"), "users"
+        "month", F.lit("date").alias("level"), "date", _null_str().alias("channel"), _null_str().alias("source_medium"), "users"
     )
     by_channel = docs.select("month", F.inline("by_channel")).select(
-        "month", F.lit("channel").alias("level"), NULL_STR.alias("date"), "channel", NULL_STR.alias("source_medium"), "users"
+        "month", F.lit("channel").alias("level"), _null_str().alias("date"), "channel", _null_str().alias("source_medium"), "users"
     )
     by_date_channel = docs.select("month", F.inline("by_date_channel")).select(
-        "month", F.lit("date_channel").alias("level"), "date", "channel", NULL_STR.alias("source_medium"), "users"
+        "month", F.lit("date_channel").alias("level"), "date", "channel", _null_str().alias("source_medium"), "users"
     )
     detail = detail_rows(docs).select("month", F.lit("detail").alias("level"), "date", "channel", "source_medium", "users")
     return total.unionByName(by_date).unionByName(by_channel).unionByName(by_date_channel).unionByName(detail)
