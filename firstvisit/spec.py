@@ -85,6 +85,8 @@ class ReportSpec:
     session_number_key: str = "ga_session_number"
     page_location_key: str = "page_location"
     page_view_event: str = "page_view"
+    # Event that counts as a conversion in channel attribution.
+    conversion_event: str = "purchase"
     default_source: str = "(direct)"
     default_medium: str = "(none)"
     channel_rules: tuple[ChannelRule, ...] = DEFAULT_CHANNEL_RULES
