@@ -120,7 +120,7 @@ def first_visit_forecast(spark: SparkSession, data_dir: str, as_of: str | None =
     return ahead.select(F.lit(f"{as_of[:4]}-{as_of[4:6]}").alias("month"), "*")
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, as_of: str, history_days: int = 28,
+def forecast_backtest(spark: SparkSession, data_dir: str, as_of: str = "20270114", history_days: int = 28,
                       spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """The forecast made at ``as_of`` beside the users each later day of the month actually had."""
     predicted = first_visit_forecast(spark, data_dir, as_of, history_days, spec)

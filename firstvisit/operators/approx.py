@@ -11,37 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstvisit.functions.urls import landing_path
-from firstvisit.operators.report import GROUPING_SETS, REPORT_DIMS, level_label
+from firstvisit.operators.report import GROUPING_SETS, REPORT_DIMS, ensure_total, level_label
 from firstvisit.spec import DEFAULT_SPEC, ReportSpec
 
 # Relative standard deviation of the HyperLogLog++ estimates (1%).
 DISTINCT_RSD = 0.01
+# Register count (log2) of the report's HyperLogLog sketches: 2^14 registers,
+# a relative standard error of about 0.8%; small groups stay exact lists.
+SKETCH_LG_K = 14
 # Rank accuracy of the quantile sketch: rank error about 1/10000 of the rows.
 QUANTILE_ACCURACY = 10000
 # Counters kept by the frequent-items sketch; its count error is a few 1/10000 of the rows.
 FREQUENT_ITEMS_TRACKED = 10000
 
 
-def estimated_levels(classified: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct users at the report's five levels; the total row always exists."""
-    grouped = classified.groupingSets(GROUPING_SETS, *REPORT_DIMS).agg(
-        F.approx_count_distinct("user_pseudo_id", rsd).cast("double").alias("users_estimate"),
-        F.grouping_id(*REPORT_DIMS).alias("gid"),
+def estimated_levels(classified: DataFrame, lg_config_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct users at the report's five levels; the total row always exists.
+
+    Users are sketched once, per detail group (one pass over the sessions);
+    the coarser levels merge the detail sketches. The detail table is bounded
+    by days x channels x sources, so the merge is small whatever the traffic.
+    """
+    detail = classified.groupBy(*REPORT_DIMS).agg(
+        F.hll_sketch_agg("user_pseudo_id", lg_config_k).alias("sketch")
     )
-    levels = grouped.select(level_label("gid").alias("level"), *REPORT_DIMS, "users_estimate")
-    spark = classified.sparkSession
-    zero = spark.range(1).select(
-        F.lit("total").alias("level"),
-        *[F.lit(None).cast("string").alias(d) for d in REPORT_DIMS],
-        F.lit(0.0).alias("users_estimate"),
+    grouped = detail.groupingSets(GROUPING_SETS, *REPORT_DIMS).agg(
+        F.hll_union_agg("sketch", True).alias("merged"),
+        F.grouping_id(*REPORT_DIMS).alias("gid"),
     )
-    totals = (
-        levels.where(F.col("level") == F.lit("total"))
-        .unionByName(zero)
-        .groupBy("level", *REPORT_DIMS)
-        .agg(F.max("users_estimate").alias("users_estimate"))
+    levels = grouped.select(
+        level_label("gid").alias("level"), *REPORT_DIMS, F.hll_sketch_estimate("merged").alias("users")
     )
-    return levels.where(F.col("level") != F.lit("total")).unionByName(totals)
+    return ensure_total(levels).select("level", *REPORT_DIMS, F.col("users").cast("double").alias("users_estimate"))
 
 
 def estimated_daily_users(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

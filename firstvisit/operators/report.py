@@ -56,8 +56,9 @@ def ensure_total(report: DataFrame, spark_keys: DataFrame | None = None, keys: l
     """Guarantees a 'total' row per report: grouping sets return nothing on empty input.
 
     ``spark_keys`` lists the report keys (for example months) that must have a
-    total; the zero totals are unioned in and the larger value kept. The
-    report is already aggregated, so this extra grouping is small.
+    total. Zero totals are unioned in and the larger value kept per group.
+    The grouping runs over the report's aggregated rows (bounded by days x
+    channels x sources), read once, so the pipeline behind them runs once.
     """
     keys = list(keys or [])
     spark = report.sparkSession
@@ -71,14 +72,12 @@ def ensure_total(report: DataFrame, spark_keys: DataFrame | None = None, keys: l
         *[F.lit(None).cast("string").alias(d) for d in REPORT_DIMS],
         F.lit(0).cast("long").alias("users"),
     )
-    non_total = report.where(F.col("level") != F.lit("total"))
-    totals = (
-        report.where(F.col("level") == F.lit("total"))
-        .unionByName(zero)
+    return (
+        report.unionByName(zero)
         .groupBy(*keys, "level", *REPORT_DIMS)
         .agg(F.max("users").alias("users"))
+        .select(*report.columns)
     )
-    return non_total.unionByName(totals)
 
 
 def first_visit_levels(classified: DataFrame) -> DataFrame:
