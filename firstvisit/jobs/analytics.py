@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from firstvisit.functions.calendar import check_month, shard_month
 from firstvisit.functions.urls import is_excluded_landing
 from firstvisit.jobs.report import END, START, table
+from firstvisit.jobs.sql_text import JANUARY, sessions_cte
 from firstvisit.operators import analytics, approx, audits, classify, flatten, segments
 from firstvisit.plans import pipeline
 from firstvisit.sources.events import read_events, read_export_log, scan_events
@@ -220,3 +221,80 @@ def approx_top_landing_pages(spark: SparkSession, data_dir: str, spec: ReportSpe
     """Heaviest page paths by page views over the whole export, from a frequent-items sketch."""
     return approx.heavy_landing_paths(flatten.flatten_events(_all_events(spark, data_dir), spec), spec=spec)
 
+
+
+# --- DuckDB statements of what some jobs return, over the tables as views ----------------------
+
+# Rows equal in every column, nested values and NULLs included, occurring twice or more.
+DUPLICATE_EVENTS_SQL = """SELECT user_pseudo_id, event_timestamp, event_name, shard, count(*)::BIGINT AS copies
+FROM web_events
+GROUP BY user_pseudo_id, event_date, event_timestamp, event_name, event_params, session_traffic_source_last_click, shard
+HAVING count(*) >= 2"""
+
+# Rows filed in a shard other than their event day, per (shard, event_date), with days from day to shard.
+LATE_FILED_EVENTS_SQL = """SELECT shard, event_date, count(*)::BIGINT AS rows,
+  date_diff('day', strptime(event_date, '%Y%m%d'), strptime(shard, '%Y%m%d'))::INTEGER AS days_late
+FROM web_events WHERE shard <> event_date GROUP BY shard, event_date"""
+
+# The ten users with most raw rows and their distinct integer session ids.
+TOP_EVENT_USERS_SQL = """WITH u AS (
+  SELECT user_pseudo_id, count(*) AS rows,
+    count(DISTINCT (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value.int_value) AS sessions
+  FROM web_events WHERE user_pseudo_id IS NOT NULL GROUP BY user_pseudo_id
+), r AS (
+  SELECT row_number() OVER (ORDER BY rows DESC, user_pseudo_id ASC)::INTEGER AS rank, user_pseudo_id,
+    rows::BIGINT AS rows, sessions::BIGINT AS sessions FROM u
+)
+SELECT * FROM r WHERE rank <= 10"""
+
+# Per shard: all rows, malformed-row counts and rows beyond the first copy of each distinct row.
+EVENT_QUALITY_AUDIT_SQL = """WITH f AS (
+  SELECT shard,
+    user_pseudo_id IS NULL AS null_user,
+    coalesce(user_pseudo_id = '', false) AS empty_user,
+    event_params IS NULL AS null_bag,
+    coalesce(len(event_params) = 0, false) AS empty_bag,
+    NOT coalesce(len(list_filter(event_params, lambda p: p.key = 'ga_session_id' AND p.value.int_value IS NOT NULL)) > 0, false)
+      AS no_session_id,
+    coalesce(len(list_filter(event_params, lambda p: p.key = 'ga_session_id' AND p.value.int_value IS NULL
+      AND p.value.string_value IS NOT NULL)) > 0, false) AS session_id_as_text,
+    NOT coalesce(len(list_filter(event_params, lambda p: p.key = 'ga_session_number' AND p.value.int_value IS NOT NULL)) > 0, false)
+      AS no_session_number,
+    coalesce(len(list_transform(event_params, lambda p: p.key))
+      > len(list_distinct(list_transform(event_params, lambda p: p.key))), false) AS repeated_key
+  FROM web_events
+), d AS (
+  SELECT shard, count(*) AS distinct_rows FROM (
+    SELECT DISTINCT user_pseudo_id, event_date, event_timestamp, event_name, event_params,
+      session_traffic_source_last_click, shard FROM web_events
+  ) GROUP BY shard
+)
+SELECT f.shard, count(*)::BIGINT AS rows,
+  count_if(null_user)::BIGINT AS null_user, count_if(empty_user)::BIGINT AS empty_user,
+  count_if(null_bag)::BIGINT AS null_bag, count_if(empty_bag)::BIGINT AS empty_bag,
+  count_if(no_session_id)::BIGINT AS no_session_id, count_if(session_id_as_text)::BIGINT AS session_id_as_text,
+  count_if(no_session_number)::BIGINT AS no_session_number, count_if(repeated_key)::BIGINT AS repeated_key,
+  (count(*) - any_value(d.distinct_rows))::BIGINT AS repeated_rows
+FROM f JOIN d USING (shard) GROUP BY f.shard"""
+
+# January sessions per session date, and those whose events carry two or more event dates.
+MIDNIGHT_CROSSING_SESSIONS_SQL = f"""WITH {sessions_cte(JANUARY)},
+spans AS (
+  SELECT user_pseudo_id, ga_session_id, min(event_date) AS session_date, count(DISTINCT event_date) AS days
+  FROM ident GROUP BY user_pseudo_id, ga_session_id
+)
+SELECT session_date, count(*)::BIGINT AS sessions, count_if(days >= 2)::BIGINT AS crossing
+FROM spans GROUP BY session_date"""
+
+# January distinct users per session date: with a first session, with a later one, with any.
+NEW_VS_RETURNING_DAILY_SQL = f"""WITH {sessions_cte(JANUARY)}
+SELECT session_date,
+  count(DISTINCT user_pseudo_id) FILTER (WHERE session_number = 1)::BIGINT AS new_users,
+  count(DISTINCT user_pseudo_id) FILTER (WHERE session_number > 1)::BIGINT AS returning_users,
+  count(DISTINCT user_pseudo_id)::BIGINT AS all_users
+FROM sessions GROUP BY session_date"""
+
+# Kept January first-visit sessions and distinct users per landing path, viral channel removed.
+LANDING_PAGE_REPORT_SQL = f"""WITH {sessions_cte(JANUARY)}
+SELECT landing_path, count(*)::BIGINT AS sessions, count(DISTINCT user_pseudo_id)::BIGINT AS users
+FROM classified WHERE channel <> '바이럴' GROUP BY landing_path"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from firstvisit.jobs import report
+from firstvisit.jobs import analytics, report
 
 from .helpers import as_rows
 
@@ -20,6 +20,13 @@ CASES = {
     "daily_first_visit_users": (report.daily_first_visit_users, report.DAILY_FIRST_VISIT_USERS_SQL),
     "landing_paths": (report.landing_paths, report.LANDING_PATHS_SQL),
     "traffic_channels": (report.traffic_channels, report.TRAFFIC_CHANNELS_SQL),
+    "duplicate_events": (analytics.duplicate_events, analytics.DUPLICATE_EVENTS_SQL),
+    "late_filed_events": (analytics.late_filed_events, analytics.LATE_FILED_EVENTS_SQL),
+    "top_event_users": (analytics.top_event_users, analytics.TOP_EVENT_USERS_SQL),
+    "event_quality_audit": (analytics.event_quality_audit, analytics.EVENT_QUALITY_AUDIT_SQL),
+    "midnight_crossing_sessions": (analytics.midnight_crossing_sessions, analytics.MIDNIGHT_CROSSING_SESSIONS_SQL),
+    "new_vs_returning_daily": (analytics.new_vs_returning_daily, analytics.NEW_VS_RETURNING_DAILY_SQL),
+    "landing_page_report": (analytics.landing_page_report, analytics.LANDING_PAGE_REPORT_SQL),
 }
 
 
