@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from firstvisit.functions.calendar import check_month, shard_month
 from firstvisit.functions.urls import is_excluded_landing
 from firstvisit.jobs.report import END, START, table
-from firstvisit.jobs.sql_text import JANUARY, sessions_cte
+from firstvisit.jobs.sql_text import EXCLUDED, JANUARY, RULE_CASE, sessions_cte
 from firstvisit.operators import analytics, approx, audits, classify, flatten, segments
 from firstvisit.plans import pipeline
 from firstvisit.sources.events import read_events, read_export_log, scan_events
@@ -298,3 +298,106 @@ FROM sessions GROUP BY session_date"""
 LANDING_PAGE_REPORT_SQL = f"""WITH {sessions_cte(JANUARY)}
 SELECT landing_path, count(*)::BIGINT AS sessions, count(DISTINCT user_pseudo_id)::BIGINT AS users
 FROM classified WHERE channel <> '바이럴' GROUP BY landing_path"""
+
+# Kept January first-visit users of each January day and of the seven days ending on it.
+ROLLING_7DAY_FIRST_VISIT_USERS_SQL = f"""WITH {sessions_cte(JANUARY)},
+c AS (SELECT * FROM classified WHERE channel <> '바이럴' AND session_date BETWEEN '20270101' AND '20270131'),
+days AS (
+  SELECT strftime(d, '%Y%m%d') AS session_date, strftime(d - INTERVAL 6 DAY, '%Y%m%d') AS week_start
+  FROM range(TIMESTAMP '2027-01-01', TIMESTAMP '2027-02-01', INTERVAL 1 DAY) t(d)
+)
+SELECT days.session_date,
+  (SELECT count(DISTINCT user_pseudo_id) FROM c WHERE c.session_date = days.session_date)::BIGINT AS users_1d,
+  (SELECT count(DISTINCT user_pseudo_id) FROM c
+   WHERE c.session_date BETWEEN days.week_start AND days.session_date)::BIGINT AS users_7d
+FROM days"""
+
+# December 2026 new users per day and those with a later-numbered session in the next seven days.
+FIRST_VISIT_RETENTION_SQL = f"""WITH {sessions_cte("true")},
+n AS (
+  SELECT DISTINCT session_date, user_pseudo_id FROM sessions
+  WHERE session_number = 1 AND session_date BETWEEN '20261201' AND '20261231'
+),
+r AS (SELECT DISTINCT session_date, user_pseudo_id FROM sessions WHERE session_number > 1),
+back AS (
+  SELECT DISTINCT n.session_date, n.user_pseudo_id FROM n JOIN r ON r.user_pseudo_id = n.user_pseudo_id
+    AND r.session_date > n.session_date
+    AND r.session_date <= strftime(strptime(n.session_date, '%Y%m%d') + INTERVAL 7 DAY, '%Y%m%d')
+)
+SELECT n.session_date, count(*)::BIGINT AS new_users, count(back.user_pseudo_id)::BIGINT AS returned_7d,
+  (count(back.user_pseudo_id) / count(*))::DOUBLE AS rate
+FROM n LEFT JOIN back USING (session_date, user_pseudo_id) GROUP BY n.session_date"""
+
+# Each channel's three source/medium pairs with most kept January first-visit users.
+TOP_SOURCES_PER_CHANNEL_SQL = f"""WITH {sessions_cte(JANUARY)},
+p AS (
+  SELECT channel, source_medium, count(DISTINCT user_pseudo_id) AS users
+  FROM classified WHERE channel <> '바이럴' GROUP BY channel, source_medium
+),
+r AS (
+  SELECT channel, row_number() OVER (PARTITION BY channel ORDER BY users DESC, source_medium ASC)::INTEGER AS rank,
+    source_medium, users::BIGINT AS users FROM p
+)
+SELECT * FROM r WHERE rank <= 3"""
+
+# Kept January first-visit sessions per channel: distinct rows per session and session duration.
+SESSION_LENGTH_BY_CHANNEL_SQL = f"""WITH {sessions_cte(JANUARY)},
+h AS (
+  SELECT user_pseudo_id,
+    (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value.int_value AS sid,
+    count(*) AS hits, min(event_timestamp) AS lo, max(event_timestamp) AS hi
+  FROM (SELECT DISTINCT * FROM web_events WHERE {JANUARY}) GROUP BY ALL
+)
+SELECT channel, count(*)::BIGINT AS sessions, avg(hits)::DOUBLE AS mean_hits,
+  avg((hi - lo) / 1e6)::DOUBLE AS mean_duration_s, max((hi - lo) / 1e6)::DOUBLE AS max_duration_s
+FROM classified c JOIN h ON h.user_pseudo_id = c.user_pseudo_id AND h.sid = c.ga_session_id
+WHERE channel <> '바이럴' GROUP BY channel"""
+
+# Sessions of the whole export whose events are filed in shards of two or more months.
+MONTH_EDGE_SESSIONS_SQL = f"""WITH {sessions_cte("true")}
+SELECT user_pseudo_id, ga_session_id, min(shard) AS first_shard, max(shard) AS last_shard,
+  count(*)::BIGINT AS events, count(DISTINCT substr(shard, 1, 6))::BIGINT AS months
+FROM ident GROUP BY user_pseudo_id, ga_session_id HAVING count(DISTINCT substr(shard, 1, 6)) >= 2"""
+
+# Kept January first-visit traffic pairs with no upstream label that no rule assigns.
+UNASSIGNED_TRAFFIC_PAIRS_SQL = f"""WITH {sessions_cte(JANUARY)}
+SELECT src || ' / ' || med AS source_medium, count(*)::BIGINT AS sessions,
+  count(DISTINCT user_pseudo_id)::BIGINT AS users
+FROM defaulted WHERE up IS NULL AND ({RULE_CASE}) = 'Unassigned' GROUP BY src || ' / ' || med"""
+
+# January first-visit sessions removed by their landing path, with the users still kept by another session.
+EXCLUDED_LANDING_AUDIT_SQL = f"""WITH {sessions_cte(JANUARY)},
+ex AS (SELECT * FROM seg WHERE {EXCLUDED})
+SELECT landing_path, count(*)::BIGINT AS sessions, count(DISTINCT user_pseudo_id)::BIGINT AS users,
+  count(DISTINCT user_pseudo_id) FILTER (WHERE user_pseudo_id IN (SELECT user_pseudo_id FROM kept))::BIGINT
+    AS users_kept_elsewhere
+FROM ex GROUP BY landing_path"""
+
+# The five-level report of every month with shards, sessions split at month edges, a total row per month.
+ALL_MONTHS_REPORT_SQL = f"""WITH {sessions_cte("true", by_month=True)},
+r AS (
+  SELECT month,
+    CASE
+      WHEN GROUPING(session_date) = 0 AND GROUPING(channel) = 0 AND GROUPING(source_medium) = 0 THEN 'detail'
+      WHEN GROUPING(session_date) = 0 AND GROUPING(channel) = 0 THEN 'date_channel'
+      WHEN GROUPING(session_date) = 0 THEN 'date'
+      WHEN GROUPING(channel) = 0 THEN 'channel'
+      ELSE 'total'
+    END AS level,
+    session_date, channel, source_medium, count(DISTINCT user_pseudo_id)::BIGINT AS users
+  FROM classified WHERE channel <> '바이럴'
+  GROUP BY GROUPING SETS ((month, session_date, channel, source_medium), (month, session_date, channel),
+                          (month, session_date), (month, channel), (month))
+),
+months AS (SELECT DISTINCT month FROM ev)
+SELECT * FROM r
+UNION ALL
+SELECT month, 'total', NULL, NULL, NULL, 0::BIGINT FROM months
+WHERE month NOT IN (SELECT month FROM r WHERE level = 'total')"""
+
+# Each month's channel users with the month total and the share of it.
+CHANNEL_SHARE_BY_MONTH_SQL = f"""WITH a AS ({ALL_MONTHS_REPORT_SQL})
+SELECT c.month, c.channel, c.users, t.users AS total_users,
+  CASE WHEN t.users = 0 THEN NULL ELSE c.users / t.users END::DOUBLE AS share
+FROM a c JOIN a t ON t.month = c.month AND t.level = 'total'
+WHERE c.level = 'channel'"""

@@ -43,6 +43,9 @@ def _norm(value):
         return int(value)
     if isinstance(value, float) and math.isnan(value):
         return None
+    if isinstance(value, float):
+        # Means summed in another order differ in the last bits.
+        return float(f"{value:.12g}")
     return value
 
 

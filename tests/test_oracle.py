@@ -27,6 +27,15 @@ CASES = {
     "midnight_crossing_sessions": (analytics.midnight_crossing_sessions, analytics.MIDNIGHT_CROSSING_SESSIONS_SQL),
     "new_vs_returning_daily": (analytics.new_vs_returning_daily, analytics.NEW_VS_RETURNING_DAILY_SQL),
     "landing_page_report": (analytics.landing_page_report, analytics.LANDING_PAGE_REPORT_SQL),
+    "rolling_7day_first_visit_users": (analytics.rolling_7day_first_visit_users, analytics.ROLLING_7DAY_FIRST_VISIT_USERS_SQL),
+    "first_visit_retention": (analytics.first_visit_retention, analytics.FIRST_VISIT_RETENTION_SQL),
+    "top_sources_per_channel": (analytics.top_sources_per_channel, analytics.TOP_SOURCES_PER_CHANNEL_SQL),
+    "session_length_by_channel": (analytics.session_length_by_channel, analytics.SESSION_LENGTH_BY_CHANNEL_SQL),
+    "month_edge_sessions": (analytics.month_edge_sessions, analytics.MONTH_EDGE_SESSIONS_SQL),
+    "unassigned_traffic_pairs": (analytics.unassigned_traffic_pairs, analytics.UNASSIGNED_TRAFFIC_PAIRS_SQL),
+    "excluded_landing_audit": (analytics.excluded_landing_audit, analytics.EXCLUDED_LANDING_AUDIT_SQL),
+    "all_months_report": (analytics.all_months_report, analytics.ALL_MONTHS_REPORT_SQL),
+    "channel_share_by_month": (analytics.channel_share_by_month, analytics.CHANNEL_SHARE_BY_MONTH_SQL),
 }
 
 
