@@ -36,26 +36,63 @@ MAX_CHANNEL_STATES = 2000
 
 RESULT_SCHEMA = "channel string, removal_conversion_probability double"
 
+# Width of the start-time buckets that order a user's sessions (one hour):
+# session ids are whole seconds, so a bucket holds at most this many sessions
+# of one user.
+BUCKET_SECONDS = 3600
 
-def journey_steps(sessions: DataFrame) -> DataFrame:
+
+def journey_steps(sessions: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Transition counts (from_state, to_state, steps) of users' session journeys.
 
     ``sessions`` needs user_pseudo_id, ga_session_id, session_number, channel
-    and converted (boolean). Sessions are ordered by session id (the start
-    time), then session number.
+    and converted (boolean); (user, session id) is unique. Sessions are
+    ordered by session id (the start time in seconds).
+
+    Neighbours are found without putting a user's whole history in one task:
+    sessions are ordered within (user, start bucket), which holds at most
+    ``bucket_seconds`` sessions because ids are whole seconds; only each
+    bucket's first and last session then meet in a per-user window, which has
+    one row per bucket the user was active in.
     """
-    order = Window.partitionBy("user_pseudo_id").orderBy("ga_session_id", "session_number")
-    stepped = sessions.select(
+    bucket = F.floor(F.col("ga_session_id") / F.lit(bucket_seconds)).cast("long")
+    local = Window.partitionBy("user_pseudo_id", "bucket").orderBy("ga_session_id", "session_number")
+    ordered = sessions.select(
+        "user_pseudo_id", "ga_session_id", "session_number", "channel", "converted", bucket.alias("bucket")
+    ).select(
+        "*",
+        F.lag("ga_session_id").over(local).alias("previous_session"),
+        F.lag("converted").over(local).alias("previous_converted"),
+        F.lead("ga_session_id").over(local).alias("next_session"),
+        F.lead("channel").over(local).alias("next_channel"),
+    )
+    edges = ordered.groupBy("user_pseudo_id", "bucket").agg(
+        F.min(F.struct("ga_session_id", "session_number", "channel")).alias("first"),
+        F.max(F.struct("ga_session_id", "session_number", "converted")).alias("last"),
+    )
+    across = Window.partitionBy("user_pseudo_id").orderBy("bucket")
+    edges = edges.select(
+        "user_pseudo_id",
+        "bucket",
+        F.lag("last").over(across).alias("before"),
+        F.lead("first").over(across).alias("after"),
+    )
+    stitched = ordered.join(edges, ["user_pseudo_id", "bucket"]).select(
         "channel",
         "converted",
-        F.lag("converted").over(order).alias("previous_converted"),
-        F.lead("channel").over(order).alias("next_channel"),
-        F.lead("ga_session_id").over(order).alias("next_session"),
+        F.when(F.col("previous_session").isNotNull(), F.col("previous_converted"))
+        .otherwise(F.col("before.converted"))
+        .alias("previous_converted"),
+        (F.col("previous_session").isNotNull() | F.col("before").isNotNull()).alias("has_previous"),
+        F.when(F.col("next_session").isNotNull(), F.col("next_channel"))
+        .otherwise(F.col("after.channel"))
+        .alias("next_channel"),
+        (F.col("next_session").isNotNull() | F.col("after").isNotNull()).alias("has_next"),
     )
-    opens_journey = F.col("previous_converted").isNull() | F.col("previous_converted")
+    opens_journey = ~F.col("has_previous") | F.coalesce(F.col("previous_converted"), F.lit(False))
     to_state = (
-        F.when(F.col("converted"), F.lit(CONVERSION))
-        .when(F.col("next_session").isNull(), F.lit(NULL))
+        F.when(F.coalesce(F.col("converted"), F.lit(False)), F.lit(CONVERSION))
+        .when(~F.col("has_next"), F.lit(NULL))
         .otherwise(F.col("next_channel"))
     )
     steps = F.array_compact(
@@ -65,7 +102,7 @@ def journey_steps(sessions: DataFrame) -> DataFrame:
         )
     )
     return (
-        stepped.select(F.explode(steps).alias("step"))
+        stitched.select(F.explode(steps).alias("step"))
         .groupBy(F.col("step.from_state").alias("from_state"), F.col("step.to_state").alias("to_state"))
         .agg(F.count(F.lit(1)).alias("steps"))
     )

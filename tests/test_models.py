@@ -100,6 +100,26 @@ def test_markov_matches_brute_force(spark):
     assert sum(r.attributed_conversions for r in result.values()) == pytest.approx(total)
 
 
+@pytest.mark.parametrize("bucket_seconds", [1, 25, 3600])
+def test_markov_steps_do_not_depend_on_buckets(spark, bucket_seconds):
+    df = spark.createDataFrame(SESSIONS, SESSION_SCHEMA)
+    got = {(r.from_state, r.to_state): r.steps
+           for r in attribution.journey_steps(df, bucket_seconds).collect()}
+    expected = {}
+    for path, converted in _journeys(SESSIONS):
+        states = [attribution.START] + path + [attribution.CONVERSION if converted else attribution.NULL]
+        for a, b in zip(states, states[1:]):
+            expected[(a, b)] = expected.get((a, b), 0) + 1
+    assert got == expected
+
+
+def test_markov_buckets_agree_on_sample_sessions(spark, sf001):
+    sessions = modeling.channel_journeys(spark, sf001)
+    hourly = {tuple(r[:2]): r.steps for r in attribution.journey_steps(sessions).collect()}
+    whole = {tuple(r[:2]): r.steps for r in attribution.journey_steps(sessions, 1 << 40).collect()}
+    assert hourly == whole
+
+
 def test_markov_without_conversions_credits_nothing(spark):
     rows = [("a", 1, 1, "x", False), ("a", 2, 2, "y", False)]
     result = attribution.removal_effects(attribution.journey_steps(spark.createDataFrame(rows, SESSION_SCHEMA)))
