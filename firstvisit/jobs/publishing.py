@@ -318,3 +318,60 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, out: str | None =
     if clean_n + bad_n != total:
         raise RuntimeError(f"quarantine split lost rows: {clean_n} clean + {bad_n} quarantined != {total} input")
     return quarantined
+
+
+# --- DuckDB statements of what the gate jobs return, over the tables as views --------------------
+
+_GATE_MONTHS_LIST = "['2026-11', '2026-12', '2027-01', '2027-02', '2027-03']"
+
+# Shards with rows in each requested month.
+SHARD_INVENTORY_SQL = f"""WITH m AS (SELECT unnest({_GATE_MONTHS_LIST}) AS month)
+SELECT DISTINCT m.month, e.shard FROM m JOIN web_events e ON substr(e.shard, 1, 6) = replace(m.month, '-', '')"""
+
+# Days present, bounds, gaps, partial flag and verdict of each requested month, partial months failing.
+MONTH_COMPLETENESS_SQL = f"""WITH m AS (
+  SELECT month, strftime(last_day(strptime(month || '-01', '%Y-%m-%d')), '%Y%m%d') AS last_shard_of_month,
+    day(last_day(strptime(month || '-01', '%Y-%m-%d'))) AS days_in_month
+  FROM (SELECT unnest({_GATE_MONTHS_LIST}) AS month)
+), inv AS ({SHARD_INVENTORY_SQL})
+SELECT m.month, count(inv.shard)::BIGINT AS days_available, min(inv.shard) AS first_shard,
+  max(inv.shard) AS last_shard, (any_value(m.days_in_month) - count(inv.shard))::BIGINT AS missing_days,
+  NOT coalesce(bool_or(inv.shard = m.last_shard_of_month), false) AS partial,
+  CASE WHEN count(inv.shard) = 0 OR NOT coalesce(bool_or(inv.shard = m.last_shard_of_month), false)
+    THEN 'fail' ELSE 'pass' END AS verdict
+FROM m LEFT JOIN inv USING (month) GROUP BY m.month"""
+
+# Each request's month (default: the month before its date in UTC+9), validity and shard bounds.
+REPORT_PERIODS_SQL = """WITH r AS (
+  SELECT request_id,
+    CASE WHEN month IS NULL OR month = ''
+      THEN strftime(date_trunc('month', timezone('UTC', requested_at) + INTERVAL 9 HOUR) - INTERVAL 1 MONTH, '%Y-%m')
+      ELSE month END AS m
+  FROM month_requests
+), v AS (
+  SELECT request_id, m, coalesce(length(m) = 7 AND regexp_full_match(m, '[0-9]{4}-(0[1-9]|1[0-2])'), false) AS valid
+  FROM r
+)
+SELECT request_id, CASE WHEN valid THEN m END AS month, valid,
+  CASE WHEN valid THEN replace(m, '-', '') || '01' END AS start_shard,
+  CASE WHEN valid THEN strftime(last_day(strptime(m || '-01', '%Y-%m-%d')), '%Y%m%d') END AS end_shard
+FROM v"""
+
+# The gate replayed at 2027-02-02T01:17:00Z from the export log, with each month's first passing arrival.
+GATE_AS_OF_SQL = """WITH m AS (
+  SELECT month, strftime(last_day(strptime(month || '-01', '%Y-%m-%d')), '%Y%m%d') AS last_day
+  FROM (SELECT unnest(['2026-11', '2026-12', '2027-01', '2027-02']) AS month)
+), l AS (
+  SELECT substr(shard, 1, 4) || '-' || substr(shard, 5, 2) AS month, shard, exported_at,
+    exported_at <= TIMESTAMPTZ '2027-02-02 01:17:00+00' AS seen
+  FROM export_log
+), g AS (
+  SELECT m.month,
+    count(DISTINCT l.shard) FILTER (WHERE l.seen)::BIGINT AS days_available,
+    coalesce(bool_or(l.shard = m.last_day AND l.seen), false) AS last_day_present,
+    min(l.exported_at) FILTER (WHERE l.shard = m.last_day) AS first_pass_at
+  FROM m LEFT JOIN l USING (month) GROUP BY m.month
+)
+SELECT month, days_available, last_day_present,
+  CASE WHEN days_available = 0 OR NOT last_day_present THEN 'fail' ELSE 'pass' END AS verdict, first_pass_at
+FROM g"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
+
 from firstvisit.schema import EVENT_SCHEMA
 
 
@@ -39,6 +41,12 @@ def events_frame(spark, rows):
 
 
 def _norm(value):
+    if value is pd.NaT:
+        return None
+    if isinstance(value, pd.Timestamp):
+        if value.tzinfo is not None:
+            value = value.tz_convert("UTC").tz_localize(None)
+        return value.to_pydatetime()
     if isinstance(value, float) and not math.isnan(value) and value == int(value):
         return int(value)
     if isinstance(value, float) and math.isnan(value):

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from firstvisit.jobs import analytics, report
+from firstvisit.jobs import analytics, publishing, report
 
 from .helpers import as_rows
 
@@ -27,6 +27,10 @@ CASES = {
     "midnight_crossing_sessions": (analytics.midnight_crossing_sessions, analytics.MIDNIGHT_CROSSING_SESSIONS_SQL),
     "new_vs_returning_daily": (analytics.new_vs_returning_daily, analytics.NEW_VS_RETURNING_DAILY_SQL),
     "landing_page_report": (analytics.landing_page_report, analytics.LANDING_PAGE_REPORT_SQL),
+    "shard_inventory": (publishing.shard_inventory, publishing.SHARD_INVENTORY_SQL),
+    "month_completeness": (publishing.month_completeness, publishing.MONTH_COMPLETENESS_SQL),
+    "report_periods": (publishing.report_periods, publishing.REPORT_PERIODS_SQL),
+    "gate_as_of": (publishing.gate_as_of, publishing.GATE_AS_OF_SQL),
     "rolling_7day_first_visit_users": (analytics.rolling_7day_first_visit_users, analytics.ROLLING_7DAY_FIRST_VISIT_USERS_SQL),
     "first_visit_retention": (analytics.first_visit_retention, analytics.FIRST_VISIT_RETENTION_SQL),
     "top_sources_per_channel": (analytics.top_sources_per_channel, analytics.TOP_SOURCES_PER_CHANNEL_SQL),
