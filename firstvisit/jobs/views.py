@@ -123,3 +123,63 @@ def month_dashboard(spark: SparkSession, data_dir: str, month: str = DEFAULT_MON
     for p in parts[1:]:
         result = result.unionByName(p)
     return result.select(F.lit(month).alias("month"), "view", F.col("rows").cast("long").alias("rows"))
+
+
+# --- DuckDB statements of what the dashboard jobs return, over the tables as views ------------
+
+_JULY = "(SELECT * FROM report_archive WHERE month = '2026-07')"
+
+# The July 2026 document as long rows, one per array element plus the total.
+READ_MONTH_REPORT_SQL = f"""WITH d AS {_JULY}
+SELECT 'total' AS level, NULL::VARCHAR AS date, NULL::VARCHAR AS channel, NULL::VARCHAR AS source_medium,
+  total_users AS users FROM d
+UNION ALL SELECT 'date', e.date, NULL, NULL, e.users FROM d, unnest(d.by_date) t(e)
+UNION ALL SELECT 'channel', NULL, e.channel, NULL, e.users FROM d, unnest(d.by_channel) t(e)
+UNION ALL SELECT 'date_channel', e.date, e.channel, NULL, e.users FROM d, unnest(d.by_date_channel) t(e)
+UNION ALL SELECT 'detail', e.date, e.channel, e.source_medium, e.users FROM d, unnest(d.rows) t(e)"""
+
+# Headline figures of July 2026: total, mean daily users, busiest day, biggest channel.
+REPORT_KPIS_SQL = f"""WITH d AS {_JULY},
+days AS (SELECT e.date, e.users FROM d, unnest(d.by_date) t(e)),
+chans AS (SELECT e.channel, e.users FROM d, unnest(d.by_channel) t(e))
+SELECT d.month, d.total_users,
+  (SELECT avg(users)::DOUBLE FROM days) AS mean_daily_users,
+  (SELECT date FROM days ORDER BY users DESC, date ASC LIMIT 1) AS peak_date,
+  (SELECT users FROM days ORDER BY users DESC, date ASC LIMIT 1) AS peak_users,
+  (SELECT channel FROM chans ORDER BY users DESC, channel ASC LIMIT 1) AS top_channel,
+  (SELECT users FROM chans ORDER BY users DESC, channel ASC LIMIT 1) AS top_channel_users
+FROM d"""
+
+# July 2026 users per day for the eight display channels, zero where a day lacks the channel.
+DAILY_CHANNEL_SERIES_SQL = f"""WITH d AS {_JULY},
+grid AS (
+  SELECT e.date, unnest(['직접유입(Direct)', '검색광고', '브랜드검색광고(bsa)', '자연유입(Organic Search)',
+                         '배너광고', '추천유입(Referral)', '메세지광고', 'Unassigned']) AS channel
+  FROM d, unnest(d.by_date) t(e)
+),
+cells AS (SELECT e.date, e.channel, e.users FROM d, unnest(d.by_date_channel) t(e))
+SELECT grid.date, grid.channel, coalesce(cells.users, 0)::BIGINT AS users
+FROM grid LEFT JOIN cells ON cells.date = grid.date AND cells.channel = grid.channel"""
+
+# The first 500 July 2026 detail rows, busiest first.
+PAGE_DETAIL_SQL = f"""WITH d AS {_JULY},
+r AS (
+  SELECT row_number() OVER (ORDER BY e.users DESC, e.date, e.channel, e.source_medium)::INTEGER AS position,
+    e.date, e.channel, e.source_medium, e.users
+  FROM d, unnest(d.rows) t(e)
+)
+SELECT * FROM r WHERE position BETWEEN 1 AND 500"""
+
+# July 10-20 2026 detail rows of the search and organic channels whose source/medium mentions 'engine'.
+FILTER_DETAIL_SQL = f"""WITH d AS {_JULY}
+SELECT e.date, e.channel, e.source_medium, e.users FROM d, unnest(d.rows) t(e)
+WHERE e.date BETWEEN '20260710' AND '20260720' AND e.channel IN ('검색광고', '자연유입(Organic Search)')
+  AND contains(lower(e.source_medium), 'engine')"""
+
+# Months in the archive or the index, with where each appears and its document's sizes.
+ARCHIVE_INDEX_CHECK_SQL = """WITH idx AS (SELECT DISTINCT unnest(months) AS month FROM month_index),
+allm AS (SELECT month FROM report_archive UNION SELECT month FROM idx)
+SELECT allm.month, a.month IS NOT NULL AS in_archive, i.month IS NOT NULL AS in_index,
+  a.total_users, a.days_available, a.partial, len(a.rows)::INTEGER AS detail_rows,
+  len(a.by_channel)::INTEGER AS channels
+FROM allm LEFT JOIN report_archive a ON a.month = allm.month LEFT JOIN idx i ON i.month = allm.month"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from firstvisit.jobs import analytics, publishing, report
+from firstvisit.jobs import analytics, publishing, report, views
 
 from .helpers import as_rows
 
@@ -27,6 +27,12 @@ CASES = {
     "midnight_crossing_sessions": (analytics.midnight_crossing_sessions, analytics.MIDNIGHT_CROSSING_SESSIONS_SQL),
     "new_vs_returning_daily": (analytics.new_vs_returning_daily, analytics.NEW_VS_RETURNING_DAILY_SQL),
     "landing_page_report": (analytics.landing_page_report, analytics.LANDING_PAGE_REPORT_SQL),
+    "read_month_report": (views.read_month_report, views.READ_MONTH_REPORT_SQL),
+    "report_kpis": (views.report_kpis, views.REPORT_KPIS_SQL),
+    "daily_channel_series": (views.daily_channel_series, views.DAILY_CHANNEL_SERIES_SQL),
+    "page_detail": (views.page_detail, views.PAGE_DETAIL_SQL),
+    "filter_detail": (views.filter_detail, views.FILTER_DETAIL_SQL),
+    "archive_index_check": (views.archive_index_check, views.ARCHIVE_INDEX_CHECK_SQL),
     "shard_inventory": (publishing.shard_inventory, publishing.SHARD_INVENTORY_SQL),
     "month_completeness": (publishing.month_completeness, publishing.MONTH_COMPLETENESS_SQL),
     "report_periods": (publishing.report_periods, publishing.REPORT_PERIODS_SQL),
