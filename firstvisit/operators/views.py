@@ -77,9 +77,8 @@ def channel_summary(docs: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFra
 
 def daily_channel_series(docs: DataFrame, channels: list[str]) -> DataFrame:
     """(date, channel, users) for every date of the month and every chosen channel, 0 when absent."""
-    dates = docs.select("month", F.inline("by_date")).select("month", "date")
-    chosen = docs.select("month", F.explode(F.array(*[F.lit(c) for c in channels])).alias("channel"))
-    grid = dates.join(chosen, "month")
+    chosen = F.array(*[F.lit(c) for c in channels]) if channels else F.array().cast("array<string>")
+    grid = docs.select("month", F.inline("by_date")).select("month", "date", F.explode(chosen).alias("channel"))
     cells = docs.select("month", F.inline("by_date_channel"))
     return grid.join(cells, ["month", "date", "channel"], "left").select(
         "month", "date", "channel", F.coalesce("users", F.lit(0)).cast("long").alias("users")
