@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstvisit.functions.urls import is_excluded_landing, landing_path
-from firstvisit.jobs.sql_text import EXCLUDED, JANUARY, RULE_CASE, report_sql, sessions_cte
+from firstvisit.jobs.sql_text import DISPLAY_RANK_CASE, EXCLUDED, JANUARY, RULE_CASE, report_sql, sessions_cte
 from firstvisit.operators import classify, flatten, report, segments
 from firstvisit.plans import pipeline
 from firstvisit.sources.events import read_events, scan_events
@@ -192,3 +192,18 @@ TRAFFIC_CHANNELS_SQL = f"""WITH tuples AS (
 SELECT source, medium, upstream_channel, src AS default_source, med AS default_medium, rule_channel,
   coalesce(upstream_channel, rule_channel) AS channel
 FROM r"""
+
+# January channel totals with display rank and their position by rank, then label.
+ORDERED_CHANNEL_TOTALS_SQL = f"""WITH r AS ({FIRST_VISIT_REPORT_SQL}),
+c AS (SELECT channel, users, ({DISPLAY_RANK_CASE})::INTEGER AS rank FROM r WHERE level = 'channel')
+SELECT channel, users, rank, row_number() OVER (ORDER BY rank, channel)::INTEGER AS position FROM c"""
+
+# The January report with its published position: level, date, channel, source/medium, NULL first.
+ORDER_REPORT_SQL = f"""WITH r AS ({FIRST_VISIT_REPORT_SQL})
+SELECT row_number() OVER (ORDER BY level, session_date NULLS FIRST, channel NULLS FIRST,
+  source_medium NULLS FIRST)::INTEGER AS position, level, session_date, channel, source_medium, users
+FROM r"""
+
+# The January report's date-by-channel level with its own columns.
+REPORT_LEVEL_SQL = f"""WITH r AS ({FIRST_VISIT_REPORT_SQL})
+SELECT session_date AS date, channel, source_medium, users FROM r WHERE level = 'date_channel'"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstvisit.jobs.report import table
+from firstvisit.jobs.sql_text import DISPLAY_RANK_CASE
 from firstvisit.operators import views
 from firstvisit.sources.documents import (
     DETAIL_COLUMNS,
@@ -183,3 +184,10 @@ SELECT allm.month, a.month IS NOT NULL AS in_archive, i.month IS NOT NULL AS in_
   a.total_users, a.days_available, a.partial, len(a.rows)::INTEGER AS detail_rows,
   len(a.by_channel)::INTEGER AS channels
 FROM allm LEFT JOIN report_archive a ON a.month = allm.month LEFT JOIN idx i ON i.month = allm.month"""
+
+# July 2026 channel users with their share of the month total and display position.
+CHANNEL_SUMMARY_SQL = f"""WITH d AS {_JULY},
+c AS (SELECT e.channel, e.users, d.total_users FROM d, unnest(d.by_channel) t(e))
+SELECT channel, users, CASE WHEN total_users = 0 THEN NULL ELSE users / total_users END::DOUBLE AS share,
+  row_number() OVER (ORDER BY ({DISPLAY_RANK_CASE}), channel)::INTEGER AS position
+FROM c"""

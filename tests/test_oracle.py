@@ -27,6 +27,10 @@ CASES = {
     "midnight_crossing_sessions": (analytics.midnight_crossing_sessions, analytics.MIDNIGHT_CROSSING_SESSIONS_SQL),
     "new_vs_returning_daily": (analytics.new_vs_returning_daily, analytics.NEW_VS_RETURNING_DAILY_SQL),
     "landing_page_report": (analytics.landing_page_report, analytics.LANDING_PAGE_REPORT_SQL),
+    "ordered_channel_totals": (report.ordered_channel_totals, report.ORDERED_CHANNEL_TOTALS_SQL),
+    "order_report": (report.order_report, report.ORDER_REPORT_SQL),
+    "report_level": (report.report_level, report.REPORT_LEVEL_SQL),
+    "channel_summary": (views.channel_summary, views.CHANNEL_SUMMARY_SQL),
     "read_month_report": (views.read_month_report, views.READ_MONTH_REPORT_SQL),
     "report_kpis": (views.report_kpis, views.REPORT_KPIS_SQL),
     "daily_channel_series": (views.daily_channel_series, views.DAILY_CHANNEL_SERIES_SQL),
