@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from firstvisit.functions.calendar import local_stamp, parse_instant, previous_month, shard_month
 from firstvisit.functions.params import has_int_param
@@ -301,18 +302,34 @@ def quarantine_reason():
 def quarantine_bad_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Splits raw events into a clean table and a quarantine table with reasons, and checks the counts.
 
-    Clean rows go to an event table partitioned by shard; quarantined rows
-    keep every original column plus ``reason``. Raises if clean plus
+    One pass over the input writes both tables: rows are tagged with their
+    reason and written partitioned by (``part``, ``shard``), so the clean
+    event table is ``<out>/split/part=events`` (partitioned by shard, event
+    columns only when read with the event schema) and the quarantine table
+    is ``<out>/split/part=quarantine`` with ``reason``. Raises if clean plus
     quarantined rows differ from the input rows.
     """
     out = (out or fresh_folder(spark, "quarantine")).rstrip("/")
     events = read_events(spark, table(data_dir, "web_events"))
-    tagged = events.withColumn("reason", quarantine_reason())
-    _write_by_shard(tagged.where(F.col("reason").isNull()).drop("reason"), f"{out}/events")
-    bad = tagged.where(F.col("reason").isNotNull())
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean_n = spark.read.schema(EVENT_SCHEMA).parquet(f"{out}/events").count()
-    quarantined = spark.read.parquet(f"{out}/quarantine").select(*EVENT_SCHEMA.fieldNames(), "reason")
+    reason = quarantine_reason()
+    tagged = events.withColumns({
+        "reason": reason,
+        "part": F.when(reason.isNull(), F.lit("events")).otherwise(F.lit("quarantine")),
+    })
+    (
+        tagged.sortWithinPartitions("part", "shard")
+        .write.mode("overwrite")
+        .partitionBy("part", "shard")
+        .parquet(f"{out}/split")
+    )
+    clean_dir, bad_dir = f"{out}/split/part=events", f"{out}/split/part=quarantine"
+    bad_schema = StructType([*EVENT_SCHEMA.fields, StructField("reason", StringType())])
+    clean_n = spark.read.schema(EVENT_SCHEMA).parquet(clean_dir).count() if path_exists(spark, clean_dir) else 0
+    if path_exists(spark, bad_dir):
+        quarantined = spark.read.schema(bad_schema).parquet(bad_dir)
+    else:
+        quarantined = spark.createDataFrame([], bad_schema)
+    quarantined = quarantined.select(*EVENT_SCHEMA.fieldNames(), "reason")
     total = events.count()
     bad_n = quarantined.count()
     if clean_n + bad_n != total:
