@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstvisit.llm.decontamination import benchmark_overlaps
+from firstvisit.llm.importance import MAX_TARGET, resample
+from firstvisit.llm.licenses import license_statements
+from firstvisit.llm.line_dedup import drop_repeated_lines
+from firstvisit.llm.neighbours import nearest_neighbours
+from firstvisit.llm.ngram_join import SimilarityRule, similar_documents
 from firstvisit.llm.packing import pack_documents
+from firstvisit.llm.repeats import remove_repeats
 from firstvisit.llm.token_store import read_tokens, write_tokens
 from firstvisit.llm.toxicity import fit_toxicity, score_toxicity
 from firstvisit.sources.storage import fresh_folder
 
 TOXIC_SCORE = 0.7
 
+# Share of a corpus that importance resampling keeps.
+SAMPLE_SHARE = 0.85
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -47,3 +56,37 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every passage of a benchmark item found in a document."""
     return benchmark_overlaps(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def line_deduplicated(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without lines that nearly repeat an earlier line."""
+    return drop_repeated_lines(_table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose sets of 3-word n-grams are at least 90 percent equal."""
+    return similar_documents(_table(spark, sf_dir, "documents"), SimilarityRule(words=3, percent=90))
+
+
+def target_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A sample of the documents that read like those labelled as good."""
+    docs = _table(spark, sf_dir, "documents")
+    good = _table(spark, sf_dir, "labels").where("quality = 1").select("doc_id").distinct().orderBy(
+        F.xxhash64("doc_id")).limit(MAX_TARGET)
+    return resample(docs, docs.join(F.broadcast(good), "doc_id"), SAMPLE_SHARE)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur more than once."""
+    return remove_repeats(_table(spark, sf_dir, "documents")).drop("kept")
+
+
+def stated_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line of a document that states a known license."""
+    return license_statements(_table(spark, sf_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest other vectors found for every hundredth vector."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
