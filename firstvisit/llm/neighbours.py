@@ -32,22 +32,21 @@ class CollisionRule:
 
     lines: int = 64
     share: float = 0.55
-    widen: float = 1.3
+    widen: float = 1.5
     deviations: float = 2.0
     seed: int = 7
 
-    def seen_within(self, half_width: float) -> float:
-        """The distance up to which vectors almost surely reach the needed number of collisions."""
-        need = self.share
+    def reach(self) -> float:
+        """Up to this part of the windows' half width, vectors almost surely reach the needed number of collisions."""
         # The chance p of a collision must keep p - deviations * sqrt(p (1 - p) / lines) at or above the share.
-        p = need
-        while p < 1 and p - self.deviations * math.sqrt(p * (1 - p) / self.lines) < need:
+        p = self.share
+        while p < 1 and p - self.deviations * math.sqrt(p * (1 - p) / self.lines) < self.share:
             p += 0.005
         low, high = 0.0, 8.0  # half width over distance, in standard deviations of a normal projection
         for _ in range(40):
             middle = (low + high) / 2
             low, high = (middle, high) if math.erf(middle / math.sqrt(2)) < min(p, 0.999999) else (low, middle)
-        return half_width / high
+        return 1 / high
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
@@ -57,8 +56,8 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     places, targets = vectors @ lines, queries @ lines
     order = np.argsort(places, axis=0, kind="stable").T.copy()
     sorted_places = np.take_along_axis(places, order.T, axis=0).T.copy()
-    step = float(np.median(np.abs(places - np.median(places, axis=0)))) / 4 or 1e-12
-    need, found = math.ceil(rule.share * rule.lines), []
+    step = float(np.median(np.abs(places - np.median(places, axis=0)))) / 1.5 or 1e-12
+    need, reach, found = math.ceil(rule.share * rule.lines), rule.reach(), []
     for query_id, query, target in zip(query_ids.tolist(), queries, targets):
         low = high = np.array([np.searchsorted(s, t) for s, t in zip(sorted_places, target)])
         collisions = np.zeros(len(ids), dtype=np.int64)
@@ -77,7 +76,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
                 checked[candidates] = True
                 if checked.sum() > k:
                     worst = np.partition(distance, k - 1)[k - 1]
-            if checked.all() or rule.seen_within(half) >= worst:
+            if checked.all() or half * reach >= worst:
                 break
             half *= rule.widen
         best = np.lexsort((ids, distance))[:k]
