@@ -11,6 +11,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstvisit.functions.calendar import last_day_of_month
 from firstvisit.jobs.report import table
 from firstvisit.operators import attribution, classify, forecast, labels
 from firstvisit.plans import pipeline
@@ -86,11 +87,6 @@ def _shard(d: date) -> str:
     return d.strftime("%Y%m%d")
 
 
-def _month_end(d: date) -> date:
-    following = (d.replace(day=28) + timedelta(days=4)).replace(day=1)
-    return following - timedelta(days=1)
-
-
 def latest_shard(spark: SparkSession, data_dir: str) -> str:
     """The newest shard present in the event table."""
     return read_events(spark, table(data_dir, "web_events")).agg(F.max("shard")).first()[0]
@@ -108,10 +104,10 @@ def first_visit_forecast(spark: SparkSession, data_dir: str, as_of: str | None =
     as_of = as_of or latest_shard(spark, data_dir)
     last = _day(as_of)
     history_start = _shard(last - timedelta(days=history_days - 1))
-    month_end = _month_end(last)
+    month_end = last_day_of_month(last)
     events = scan_events(spark, table(data_dir, "web_events"), history_start, as_of)
     daily = forecast.daily_channel_users(pipeline.classified_of(events, spec))
-    profile = forecast.weekday_profile(daily, history_start, as_of)
+    profile = forecast.weekday_profile(daily, history_start, as_of, events.select("shard"))
     if month_end == last:
         return forecast.forecast_days(profile, as_of, as_of).where(F.lit(False)).select(
             F.lit(as_of[:4] + "-" + as_of[4:6]).alias("month"), "*"
@@ -126,7 +122,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, as_of: str = "20270114
     predicted = first_visit_forecast(spark, data_dir, as_of, history_days, spec)
     last = _day(as_of)
     later = scan_events(spark, table(data_dir, "web_events"), _shard(last + timedelta(days=1)),
-                        _shard(_month_end(last)))
+                        _shard(last_day_of_month(last)))
     actual = forecast.daily_channel_users(pipeline.classified_of(later, spec))
     return predicted.join(actual, ["channel", "session_date"], "left").select(
         "month", "channel", "session_date", "forecast_users", "low", "high",

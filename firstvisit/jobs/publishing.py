@@ -18,7 +18,6 @@ from firstvisit.functions.calendar import local_stamp, parse_instant, previous_m
 from firstvisit.functions.params import has_int_param
 from firstvisit.jobs.report import table
 from firstvisit.operators import gate as gate_ops
-from firstvisit.operators.report import report_level as level_rows
 from firstvisit.plans.pipeline import first_visit_report as report_of
 from firstvisit.plans.pipeline import month_filter
 from firstvisit.plans.publish import (
@@ -259,7 +258,9 @@ def load_event_shards(spark: SparkSession, data_dir: str, as_of: str | datetime
 
     A manifest remembers each landed shard's export time: shards already
     landed from the same export are skipped, re-exported ones are replaced
-    (dynamic partition overwrite), new ones are added.
+    (dynamic partition overwrite), new ones are added. A re-exported shard that
+    has no rows any more keeps its old partition; the manifest lists it with no
+    rows, and readers of the dataset go by the manifest.
     """
     out = (out or fresh_folder(spark, "landing")).rstrip("/")
     events_dir, manifest_dir = f"{out}/events", f"{out}/_loaded"
@@ -275,11 +276,17 @@ def load_event_shards(spark: SparkSession, data_dir: str, as_of: str | datetime
     if path_exists(spark, manifest_dir):
         loaded = {r["shard"]: r["exported_at"] for r in spark.read.parquet(manifest_dir).collect()}
     todo = sorted(r["shard"] for r in current if loaded.get(r["shard"]) is None or loaded[r["shard"]] < r["exported_at"])
+    emptied = set()
+    if path_exists(spark, manifest_dir):
+        emptied = {r["shard"] for r in spark.read.parquet(manifest_dir).where("empty").collect()}
     if todo:
         rows = read_events(spark, table(data_dir, "web_events")).where(F.col("shard").isin(todo))
+        filled = {r["shard"] for r in rows.select("shard").distinct().collect()}
+        emptied = (emptied | set(todo)) - filled
         _write_by_shard(rows, events_dir)
     manifest = spark.createDataFrame(
-        [(r["shard"], r["exported_at"], r["exports"]) for r in current], "shard string, exported_at timestamp, exports bigint"
+        [(r["shard"], r["exported_at"], r["exports"], r["shard"] in emptied) for r in current],
+        "shard string, exported_at timestamp, exports bigint, empty boolean",
     )
     manifest.coalesce(1).write.mode("overwrite").parquet(manifest_dir)
     landed = spark.read.parquet(manifest_dir)
@@ -287,7 +294,10 @@ def load_event_shards(spark: SparkSession, data_dir: str, as_of: str | datetime
         return landed.select("shard", F.lit(0).cast("long").alias("rows"), "exported_at", "exports").where("false")
     counts = spark.read.schema(EVENT_SCHEMA).parquet(events_dir).groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
     return landed.join(counts, "shard", "left").select(
-        "shard", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "exported_at", "exports"
+        "shard",
+        F.when(F.col("empty"), F.lit(0)).otherwise(F.coalesce("rows", F.lit(0))).cast("long").alias("rows"),
+        "exported_at",
+        "exports",
     )
 
 

@@ -108,7 +108,7 @@ def month_dashboard(spark: SparkSession, data_dir: str, month: str = DEFAULT_MON
         "kpis": views.kpis(doc),
         "channel_summary": views.channel_summary(doc, spec),
         "daily_channel_series": views.daily_channel_series(doc, list(DISPLAY_CHANNELS)),
-        "detail_pages": views.page_of_detail(doc, 1, 1 << 30).withColumn(
+        "detail_pages": views.numbered_detail(doc).withColumn(
             "page", ((F.col("position") - 1) / 500).cast("int") + 1
         ),
     }

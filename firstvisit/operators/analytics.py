@@ -128,11 +128,12 @@ def top_sources(classified: DataFrame, k: int) -> DataFrame:
 def rolling_users(classified: DataFrame, days: DataFrame, window_days: int = 7) -> DataFrame:
     """Distinct users per day and over the trailing ``window_days`` days, for every day in ``days``.
 
-    Each distinct (user, date) is expanded to the days whose window holds
-    it, so the trailing count is an exact distinct count per day with a
-    bounded fan-out, and every day of ``days`` gets a row.
+    Sessions dated outside ``days`` count nowhere. Each distinct (user, date)
+    is expanded to the days whose window holds it; grouping those by day and
+    user first makes both counts plain sums.
     """
-    pairs = classified.select("user_pseudo_id", "session_date").distinct()
+    pairs = classified.select("user_pseudo_id", "session_date").distinct().join(
+        F.broadcast(days.select("session_date")), "session_date", "left_semi")
     covered = pairs.select(
         "user_pseudo_id",
         "session_date",
@@ -142,10 +143,8 @@ def rolling_users(classified: DataFrame, days: DataFrame, window_days: int = 7)
         (F.col("ahead") == F.lit(0)).alias("same_day"),
         _shard(F.date_add(_day("session_date"), F.col("ahead"))).alias("day"),
     )
-    counts = covered.join(F.broadcast(days.select(F.col("session_date").alias("day"))), "day").groupBy("day").agg(
-        F.count_distinct(F.when(F.col("same_day"), F.col("user_pseudo_id"))).alias("users_1d"),
-        F.count_distinct("user_pseudo_id").alias("users_7d"),
-    )
+    users = covered.groupBy("day", "user_pseudo_id").agg(F.max("same_day").alias("same_day"))
+    counts = users.groupBy("day").agg(F.count_if("same_day").alias("users_1d"), F.count("*").alias("users_7d"))
     return days.join(counts.withColumnRenamed("day", "session_date"), "session_date", "left").select(
         "session_date",
         F.coalesce(F.col("users_1d"), F.lit(0)).cast("long").alias("users_1d"),

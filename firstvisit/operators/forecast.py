@@ -2,7 +2,8 @@
 
 The model is a same-weekday mean: for each channel, the forecast for a future
 day is the mean of the channel's daily users on that weekday over the trailing
-history window (days without users count as zero), with the lowest and
+history window (days without users count as zero, days without data not at
+all), with the lowest and
 highest of those days as a band. It is computed with aggregations and joins
 on (channel, weekday); channels and days are expanded per channel row with
 ``sequence``, so no table is crossed with another.
@@ -27,11 +28,12 @@ def daily_channel_users(classified: DataFrame) -> DataFrame:
     )
 
 
-def weekday_profile(daily: DataFrame, history_start: str, history_end: str) -> DataFrame:
+def weekday_profile(daily: DataFrame, history_start: str, history_end: str, present: DataFrame | None = None) -> DataFrame:
     """Per channel and weekday of [history_start, history_end]: mean, lowest and highest daily users.
 
     Every channel with users in the window gets every day of the window, zero
-    where it had none.
+    where it had none. ``present`` lists the days that have data (``shard``);
+    other days are left out, and ``history_days`` counts the rest.
     """
     window = daily.where(F.col("session_date").between(F.lit(history_start), F.lit(history_end)))
     channels = window.select("channel").distinct()
@@ -39,6 +41,8 @@ def weekday_profile(daily: DataFrame, history_start: str, history_end: str) -> D
         "channel",
         F.explode(F.sequence(_date(F.lit(history_start)), _date(F.lit(history_end)))).alias("day"),
     ).withColumn("session_date", F.date_format("day", DATE_FORMAT))
+    if present is not None:
+        days = days.join(present.select(F.col("shard").alias("session_date")).distinct(), "session_date", "left_semi")
     filled = days.join(window, ["channel", "session_date"], "left").select(
         "channel", F.dayofweek("day").alias("weekday"), F.coalesce("users", F.lit(0)).alias("users")
     )

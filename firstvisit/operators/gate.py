@@ -46,13 +46,6 @@ def report_periods(requests: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> Data
     )
 
 
-def month_shard_filter(months: list[str]):
-    """Predicate on ``shard`` selecting whole months, as ranges the scan can prune on."""
-    from firstvisit.plans.pipeline import month_filter
-
-    return month_filter(months)
-
-
 def shard_inventory(events: DataFrame, months: DataFrame) -> DataFrame:
     """(month, shard) for every distinct shard present in a requested month.
 

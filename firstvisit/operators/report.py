@@ -80,11 +80,6 @@ def ensure_total(report: DataFrame, spark_keys: DataFrame | None = None, keys: l
     )
 
 
-def first_visit_levels(classified: DataFrame) -> DataFrame:
-    """The five-level report of one range: level, session_date, channel, source_medium, users."""
-    return ensure_total(users_by_levels(classified))
-
-
 def report_level(report: DataFrame, level: str) -> DataFrame:
     """One level with only its own columns; ``session_date`` is named ``date``; rolled-up columns NULL."""
     return report.where(F.col("level") == F.lit(level)).select(

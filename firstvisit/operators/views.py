@@ -85,16 +85,20 @@ def daily_channel_series(docs: DataFrame, channels: list[str]) -> DataFrame:
     )
 
 
+def numbered_detail(docs: DataFrame) -> DataFrame:
+    """The whole detail table with positions by users descending, then date, channel, source_medium."""
+    w = Window.partitionBy("month").orderBy(F.col("users").desc(), "date", "channel", "source_medium")
+    return detail_rows(docs).withColumn("position", F.row_number().over(w).cast("int")).select(
+        "month", "position", "date", "channel", "source_medium", "users"
+    )
+
+
 def page_of_detail(docs: DataFrame, page: int = 1, size: int = 500) -> DataFrame:
     """One page of the detail table sorted by users descending, then date, channel, source_medium."""
     if page < 1 or size < 1:
         raise ValueError("page and size must be positive")
-    w = Window.partitionBy("month").orderBy(F.col("users").desc(), "date", "channel", "source_medium")
-    ranked = detail_rows(docs).withColumn("position", F.row_number().over(w).cast("int"))
     first, last = (page - 1) * size + 1, page * size
-    return ranked.where(F.col("position").between(first, last)).select(
-        "month", "position", "date", "channel", "source_medium", "users"
-    )
+    return numbered_detail(docs).where(F.col("position").between(first, last))
 
 
 def filter_detail(docs: DataFrame, from_date: str | None, to_date: str | None, channels: list[str],

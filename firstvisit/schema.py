@@ -63,16 +63,6 @@ MONTH_REQUEST_SCHEMA = StructType(
     ]
 )
 
-REPORT_SCHEMA = StructType(
-    [
-        StructField("level", StringType()),
-        StructField("session_date", StringType()),
-        StructField("channel", StringType()),
-        StructField("source_medium", StringType()),
-        StructField("users", LongType()),
-    ]
-)
-
 DATE_USERS = StructType([StructField("date", StringType()), StructField("users", LongType())])
 CHANNEL_USERS = StructType([StructField("channel", StringType()), StructField("users", LongType())])
 DATE_CHANNEL_USERS = StructType(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from firstvisit.schema import DETAIL_USERS, MONTH_DOCUMENT_SCHEMA, MONTH_INDEX_SCHEMA
 from firstvisit.sources.storage import path_exists
 
 DOCUMENT_COLUMNS = [f.name for f in MONTH_DOCUMENT_SCHEMA.fields]
+VERSIONED_INDEX = StructType([*MONTH_INDEX_SCHEMA.fields, StructField("version", LongType())])
 DETAIL_COLUMNS = ["date", "channel", "source_medium", "users"]
 
 
@@ -47,7 +49,8 @@ def read_index_table(spark: SparkSession, path: str, fmt: str = "json") -> DataF
     if not path_exists(spark, path):
         return spark.createDataFrame([], MONTH_INDEX_SCHEMA)
     if fmt == "json":
-        return spark.read.schema(MONTH_INDEX_SCHEMA).json(path)
+        versions = spark.read.schema(VERSIONED_INDEX).json(path)
+        return versions.orderBy(F.col("version").desc_nulls_last()).limit(1).select("months", "updated_at")
     return spark.read.format(fmt).load(path).select("months", "updated_at")
 
 
@@ -59,14 +62,17 @@ def index_rows(index: DataFrame) -> DataFrame:
 
 
 def write_month_index(spark: SparkSession, months: list[str], updated_at: str, path: str) -> DataFrame:
-    """Writes the index as one compact JSON document and returns what it wrote.
+    """Adds the index as a new version, one compact JSON document, and returns what it wrote.
 
-    ``months`` must already be materialised on the driver (a list), so the
-    old index can live at ``path`` itself without being read while replaced.
+    Readers take the newest version. Earlier ones stay, so a write that stops
+    half-way leaves the index as it was.
     """
-    index = spark.createDataFrame([(list(months), updated_at)], MONTH_INDEX_SCHEMA)
-    index.coalesce(1).write.mode("overwrite").option("encoding", "UTF-8").json(path)
-    return index
+    version = 1
+    if path_exists(spark, path):
+        version += spark.read.schema(VERSIONED_INDEX).json(path).agg(F.max("version")).first()[0] or 0
+    index = spark.createDataFrame([(list(months), updated_at, version)], VERSIONED_INDEX)
+    index.coalesce(1).write.mode("append").option("encoding", "UTF-8").json(path)
+    return index.select("months", "updated_at")
 
 
 # Column types of an exported detail CSV.
@@ -76,8 +82,9 @@ CSV_SCHEMA = DETAIL_USERS
 def write_detail_csv(rows: DataFrame, path: str) -> None:
     """One UTF-8 CSV file with a header; fields holding a comma, quote or line break are quoted.
 
-    Quotes inside a field are doubled, as spreadsheet programs expect. An
-    empty input still writes the header line.
+    Quotes inside a field are doubled, as spreadsheet programs expect. Spaces
+    at either end are kept, and an empty string is written as ``""``, so it
+    differs from a missing value. An empty input still writes the header line.
     """
     (
         rows.select(*DETAIL_COLUMNS)
@@ -87,7 +94,8 @@ def write_detail_csv(rows: DataFrame, path: str) -> None:
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -101,5 +109,6 @@ def read_detail_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", "\0")  # any value that no field has, so that "" stays an empty string
         .csv(path)
     )

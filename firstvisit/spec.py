@@ -96,7 +96,6 @@ class ReportSpec:
     excluded_channels: tuple[str, ...] = (VIRAL,)
     display_prefixes: tuple[str, ...] = DEFAULT_DISPLAY_PREFIXES
     time_zone: str = "Asia/Seoul"
-    utc_offset: str = "+09:00"
     # Traffic struct under session_traffic_source_last_click, and whether it
     # carries an upstream channel label that overrides the rules.
     traffic_field: str = "cross_channel_campaign"

@@ -216,7 +216,8 @@ def test_forecast_matches_brute_force_means(spark, sf001):
     daily = forecast.daily_channel_users(modeling.pipeline.classified_of(events)).collect()
     counts = {(r.channel, r.session_date): r.users for r in daily if history_start <= r.session_date <= as_of}
     channels = {c for c, _ in counts}
-    days = [date(2027, 1, 1) + timedelta(days=i) for i in range(14)]
+    present = {r.shard for r in events.select("shard").distinct().collect()}  # a day that never arrived says nothing
+    days = [d for d in (date(2027, 1, 1) + timedelta(days=i) for i in range(14)) if _shard(d) in present]
     assert {c for c, _ in got} == channels
     assert {d for _, d in got} == {_shard(date(2027, 1, 15) + timedelta(days=i)) for i in range(17)}
     for (channel, day), value in got.items():
