@@ -20,7 +20,7 @@ from firstvisit.llm.tables import written
 SIMILARITY = 0.8
 
 # Word frequencies are kept for 2**GROUP_BITS groups of words, as one byte each.
-GROUP_BITS = 16
+GROUP_BITS = 12
 
 
 def _word_hashes(line: str) -> Column:
