@@ -10,10 +10,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Common short license statements, one or more for each license.
@@ -29,8 +30,13 @@ TEMPLATES = {
     "all-rights-reserved": ("All rights reserved.",),
 }
 
-# A line without any of these words is no license statement.
-MENTION = r"(?i)\b(licen[sc]e\w*|permission|redistribution|copyright|rights reserved)\b"
+# A line without any of these words, in any case, is no license statement.
+MENTIONS = ("licen", "permission", "redistribution", "copyright", "rights reserved")
+
+
+def _mentions_license(text: str) -> Column:
+    lower = F.lower(F.col(text).cast("string"))
+    return reduce(Column.__or__, (lower.contains(word) for word in MENTIONS))
 
 
 def match_template(line: str, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> tuple[str | None, float, int, int]:
@@ -59,8 +65,8 @@ def license_statements(docs: DataFrame) -> DataFrame:
     order. ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     Null and empty texts state nothing.
     """
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias(
-        "line_number", "line")).where(F.col("line").rlike(MENTION))
+    lines = docs.where(_mentions_license("text")).select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias(
+        "line_number", "line")).where(_mentions_license("line"))
 
     def match(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
