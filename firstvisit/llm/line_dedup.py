@@ -3,8 +3,8 @@
 Two lines match when their sets of words have a Jaccard similarity of at
 least ``SIMILARITY``. Words are ordered by rarity; two matching lines must then
 share one of the first few words of each, so only lines with a rare word in
-common are compared, and only where their lengths and the words' positions
-still allow a match.
+common are compared, and only where their lengths, the words' positions and a
+128-bit parity of their words still allow a match.
 """
 
 from __future__ import annotations
@@ -20,12 +20,12 @@ from firstvisit.llm.tables import written
 SIMILARITY = 0.8
 
 # Word frequencies are kept for 2**GROUP_BITS groups of words, as one byte each.
-GROUP_BITS = 12
+GROUP_BITS = 16
 
 
 def _word_hashes(line: str) -> Column:
-    words = F.split(F.lower(F.trim(F.regexp_replace(line, "[ \t\r\f\x0b]+", " "))), " ")
-    return F.array_distinct(F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word)))
+    words = F.split(F.lower(F.col(line)), "[ \t\r\f\x0b]+")
+    return F.sort_array(F.array_distinct(F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))))
 
 
 def _rarity(lines: DataFrame) -> Callable[[Column], Column]:
@@ -45,6 +45,48 @@ def _rarity(lines: DataFrame) -> Callable[[Column], Column]:
     return order
 
 
+def _parity(half: int) -> Column:
+    """Half of a 128-bit parity: each word flips one bit, so two sets differ in at least as many words as bits."""
+    return F.expr(f"""aggregate(words, 0L, (bits, word) ->
+        bits ^ shiftleft((shiftright(word, 6) & 1L) ^ {half}L, cast(word & 63L as int)))""")
+
+
+def _may_match(a: str, b: str, similarity: float) -> Column:
+    """Whether two lines that share a rare word can still be similar enough."""
+    n_a, n_b, place_a, place_b = (F.col(name) for name in (f"{a}.n", f"{b}.n", f"{a}.place", f"{b}.place"))
+    # From the shared word on, at most as many words can be shared as follow in the shorter rest.
+    possible = F.least(n_a - place_a, n_b - place_b) + F.least(place_a, place_b)
+    differing = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("even", "odd"))
+    return ((F.least(n_a, n_b) >= F.greatest(n_a, n_b) * similarity)
+            & (possible * (1 + similarity) >= (n_a + n_b) * similarity)
+            & (differing * (1 + similarity) <= (n_a + n_b) * (1 - similarity) + 1e-6))
+
+
+def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """(content) of the later lines of those pairs that are similar enough."""
+    later, earlier = (lines.select(F.col("content").alias(name), F.col("words").alias(f"{name}_words")) for name in ("later", "earlier"))
+    shared = F.size(F.array_intersect("later_words", "earlier_words"))
+    return (pairs.distinct().join(later, "later").join(earlier, "earlier")
+            .where(shared >= (F.size("later_words") + F.size("earlier_words") - shared) * similarity)
+            .select(F.col("later").alias("content")).distinct())
+
+
+def _near_repeats(lines: DataFrame, similarity: float) -> DataFrame:
+    """(content) of distinct lines that match an earlier one.
+
+    Most repeats match the earliest line with one of their rare words. Only
+    lines that do not are compared with all others, so many variants of one
+    line are not compared among themselves.
+    """
+    rare = lines.select("content", "first", "n", "even", "odd", F.posexplode("rarest").alias("place", "word"))
+    pair = F.col("a.content").alias("later"), F.col("b.content").alias("earlier")
+    earlier = (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & _may_match("a", "b", similarity)
+    earliest = rare.groupBy("word").agg(F.min(F.struct("first", "content", "n", "even", "odd", "place")).alias("line")).select("word", "line.*")
+    found = written(_confirmed(rare.alias("a").join(earliest.alias("b"), earlier).select(*pair), lines, similarity), "line_repeats")
+    others = rare.join(found, "content", "left_anti")
+    return found.unionAll(_confirmed(others.alias("a").join(rare.alias("b"), earlier).select(*pair), lines, similarity))
+
+
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(row, numbers): the lines of each document, counted from 0, that match an earlier line.
 
@@ -52,31 +94,17 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     Earlier means a smaller doc_id, then a smaller line number. Lines without
     words match nothing.
     """
-    lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("number", "line")).select(
-        "doc_id", "row", "number", _word_hashes("line").alias("words")).where("size(words) > 0")
-    order = _rarity(lines)
-    ordered = F.array_sort(F.transform("words", order))
+    lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = lines.select(F.struct("doc_id", "number", "row").alias("at"), _word_hashes("line").alias("words"))
+    lines = written(lines.select("at", "words", F.xxhash64("words").alias("content")), "lines").where("size(words) > 0")
     n = F.size("words")
-    lines = written(lines.select(F.struct("doc_id", "number", "row").alias("at"), ordered.alias("words")).select(
-        "at", F.xxhash64("words").alias("content"), n.alias("n"),
-        F.slice("words", F.lit(1), n - F.ceil(n * similarity).cast("int") + 1).alias("rarest"), "words"), "lines")
-    first = lines.groupBy("content").agg(F.min("at").alias("first"), F.first("n").alias("n"), F.first("rarest").alias("rarest"))
-    rare = first.select("content", "first", "n", F.posexplode("rarest").alias("place", "word"))
-    a, b = rare.alias("a"), rare.alias("b")
-    # From here on, at most as many words can be shared as follow in the shorter rest.
-    possible = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first"))
-                   & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * similarity)
-                   & (possible * (1 + similarity) + F.least("a.place", "b.place") * (1 + similarity)
-                      >= (F.col("a.n") + F.col("b.n")) * similarity))
-    pairs = pairs.select(F.col("a.content").alias("later"), F.col("b.content").alias("earlier")).distinct()
-    texts = lines.groupBy("content").agg(F.first("words").alias("words"))
-    shared = F.size(F.array_intersect("later_words", "earlier_words"))
-    matched = (pairs.join(texts.select(F.col("content").alias("later"), F.col("words").alias("later_words")), "later")
-               .join(texts.select(F.col("content").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-               .where(shared >= (F.size("later_words") + F.size("earlier_words") - shared) * similarity)
-               .select(F.col("later").alias("content")).distinct().withColumn("near", F.lit(True)))
-    repeats = lines.select("content", "at").join(first.select("content", "first"), "content").join(matched, "content", "left")
+    distinct = lines.groupBy("content").agg(F.min("at").alias("first"), F.first("words").alias("words"))
+    distinct = distinct.select("content", "first", F.sort_array(F.transform("words", _rarity(lines))).alias("words"))
+    distinct = written(distinct.select(
+        "content", "first", "words", n.alias("n"), _parity(0).alias("odd"), _parity(1).alias("even"),
+        F.slice("words", F.lit(1), n - F.ceil(n * similarity).cast("int") + 1).alias("rarest")), "distinct_lines")
+    near = _near_repeats(distinct, similarity).withColumn("near", F.lit(True))
+    repeats = lines.select("content", "at").join(distinct.select("content", "first").join(near, "content", "left"), "content")
     repeats = repeats.where((F.col("at") > F.col("first")) | F.col("near"))
     return repeats.groupBy(F.col("at.row").alias("row")).agg(F.collect_set("at.number").alias("numbers"))
 
