@@ -1,21 +1,16 @@
 """Incremental sessions and daily first-visit counts over a stream of event files.
 
 Each micro-batch of events is reduced to partial sessions with the same
-mergeable min/max aggregates the batch report uses, then merged into a
-session-state table by (user, session id). Because every aggregate is a min or
-a max, merging is associative and idempotent: a session whose events arrive in
-several batches ends as one row, and a re-delivered shard or a replayed batch
-after a restart changes nothing.
-
-The state table is partitioned by ``start_day``, the UTC day of the session
-id (which is the session's start in epoch seconds). A batch touches only the
-days its sessions started on, so each merge rewrites those partitions alone
-(dynamic partition overwrite) instead of the whole table.
+mergeable min/max aggregates the batch report uses, and these are appended to a
+state table. Readers merge the parts of a session by (user, session id).
+Nothing is ever replaced: a stop at any moment loses nothing, and because every
+aggregate is a min or a max, a re-delivered shard or a batch replayed after a
+restart adds rows that change no result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstvisit.operators.classify import classify_sessions
@@ -23,34 +18,21 @@ from firstvisit.operators.flatten import flatten_events, identified_events
 from firstvisit.operators.segments import segment_sessions
 from firstvisit.operators.sessions import SESSION_KEY, finish_sessions, session_aggregates
 from firstvisit.schema import EVENT_SCHEMA
-from firstvisit.sources.storage import path_exists, shared_root
+from firstvisit.sources.storage import path_exists
 from firstvisit.spec import DEFAULT_SPEC, ReportSpec
 
-SECONDS_PER_DAY = 86400
-# Beyond this many touched start days in one batch, the merge rewrites the
-# whole state table rather than listing the partitions in a predicate.
-MAX_LISTED_DAYS = 5000
-
-
-def start_day(session_id: Column | str) -> Column:
-    """Layout key of a session: whole UTC days since the epoch of its id."""
-    sid = F.col(session_id) if isinstance(session_id, str) else session_id
-    return F.floor(sid / F.lit(SECONDS_PER_DAY)).cast("long")
-
 
 def partial_sessions(events: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Session-state rows of one batch of raw events, still holding the ordered structs."""
     identified = identified_events(flatten_events(events, spec))
-    return (
-        identified.groupBy(*SESSION_KEY)
-        .agg(*session_aggregates(spec))
-        .withColumn("start_day", start_day("ga_session_id"))
-    )
+    return identified.groupBy(*SESSION_KEY).agg(*session_aggregates(spec))
 
 
-def merge_state(parts: DataFrame) -> DataFrame:
-    """Combines state rows of the same session: the min/max of mins and maxes."""
-    return parts.groupBy("start_day", *SESSION_KEY).agg(
+def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """One state row per session: the min/max of its parts' mins and maxes. No state yet means no rows."""
+    schema = partial_sessions(spark.createDataFrame([], EVENT_SCHEMA)).schema
+    parts = spark.read.schema(schema).parquet(state_dir) if path_exists(spark, state_dir) else spark.createDataFrame([], schema)
+    return parts.groupBy(*SESSION_KEY).agg(
         F.min("session_date").alias("session_date"),
         F.max("session_number").alias("session_number"),
         F.max("last_traffic").alias("last_traffic"),
@@ -58,71 +40,24 @@ def merge_state(parts: DataFrame) -> DataFrame:
     )
 
 
-def finished(state: DataFrame) -> DataFrame:
-    """The session columns of the batch job from state rows."""
-    return finish_sessions(state)
-
-
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    (
-        df.sortWithinPartitions("start_day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("start_day")
-        .parquet(path)
-    )
-
-
-def _touched(old: DataFrame, days: list[int] | None) -> DataFrame:
-    return old if days is None else old.where(F.col("start_day").isin(days))
-
+def compact_state(spark: SparkSession, state_dir: str, new_dir: str) -> None:
+    """Writes the merged state to ``new_dir``, which must not exist yet.
 
-def upsert_batch(batch: DataFrame, state_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> tuple[DataFrame, list | None]:
-    """Merges one batch of events into the state table at ``state_dir``.
-
-    Returns the merged state of the touched start days (lineage cut by a
-    checkpoint, so the files it replaces are no longer read) and the list of
-    those days, or None when there were too many to list and all were
-    rewritten.
+    Run it between two runs of the stream, which then goes on with ``new_dir``
+    and its old checkpoint. ``state_dir`` stays as it is.
     """
-    spark = batch.sparkSession
-    shared_root(spark)
-    new = partial_sessions(batch, spec)
-    day_rows = new.select("start_day").distinct().limit(MAX_LISTED_DAYS + 1).collect()
-    days = [r[0] for r in day_rows] if len(day_rows) <= MAX_LISTED_DAYS else None
-    if days == []:
-        return None, []
-    if path_exists(spark, state_dir):
-        old = _touched(read_state(spark, state_dir, new.schema), days)
-        merged = merge_state(old.unionByName(new))
-    else:
-        merged = merge_state(new)
-    merged = merged.checkpoint()
-    _overwrite_days(merged, state_dir)
-    return merged, days
-
-
-def read_state(spark: SparkSession, state_dir: str, schema=None) -> DataFrame:
-    """The session-state table; ``start_day`` comes from the partition folders."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(state_dir)
+    read_state(spark, state_dir).write.parquet(new_dir)
 
 
 def read_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained sessions table with the batch job's columns."""
-    return finished(read_state(spark, state_dir))
-
+    return finish_sessions(read_state(spark, state_dir))
 
-def qualifying_days(state: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Distinct (start_day, session_date, user) of sessions the report's date level counts."""
-    classified = classify_sessions(segment_sessions(finished_with_day(state), spec), spec)
-    return classified.select("start_day", "session_date", "user_pseudo_id").distinct()
 
-
-def finished_with_day(state: DataFrame) -> DataFrame:
-    return finish_sessions(state, keep_after=["start_day"])
+def read_daily_first_visits(spark: SparkSession, state_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Exact first-visit users per session date, as the report's date level counts them: session_date, users."""
+    counted = classify_sessions(segment_sessions(read_sessions(spark, state_dir), spec), spec)
+    return counted.groupBy("session_date").agg(F.count_distinct("user_pseudo_id").cast("long").alias("users"))
 
 
 def events_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -133,80 +68,23 @@ def events_stream(spark: SparkSession, landing_dir: str, files_per_batch: int |
     return reader.parquet(landing_dir)
 
 
+def append_batch(batch: DataFrame, state_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> None:
+    """Adds the partial sessions of one batch of events to the state table."""
+    partial_sessions(batch, spec).write.mode("append").parquet(state_dir)
+
+
 def run_session_upsert(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
                        files_per_batch: int | None = None, spec: ReportSpec = DEFAULT_SPEC) -> None:
     """Processes every event file not yet seen into the sessions state, then stops.
 
     The stream's checkpoint records which files were committed, so a stopped
-    run resumes from the last committed batch; a batch replayed after a crash
-    merges to the same state.
+    run resumes from the last committed batch.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, state_dir, spec)
-
     query = (
         events_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(merge)
+        .writeStream.foreachBatch(lambda batch, _: append_batch(batch, state_dir, spec))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-
-
-def run_daily_first_visits(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                           files_per_batch: int | None = None, spec: ReportSpec = DEFAULT_SPEC) -> None:
-    """Maintains exact daily first-visit users over landing event files, then stops.
-
-    ``out_dir`` holds three tables: ``state`` (sessions by start day),
-    ``qualifying`` (the distinct first-visit user-days each start day
-    contributes, same partitioning) and ``daily`` (users per session date).
-    A batch rewrites the touched start days of both partitioned tables, then
-    recounts only the session dates those days held before or hold now.
-    """
-    state_dir, qual_dir, daily_dir = f"{out_dir}/state", f"{out_dir}/qualifying", f"{out_dir}/daily"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merged, days = upsert_batch(batch, state_dir, spec)
-        if merged is None:
-            return
-        qual = qualifying_days(merged, spec)
-        if path_exists(spark, qual_dir):
-            old_dates = _touched(spark.read.parquet(qual_dir), days).select("session_date")
-        else:
-            old_dates = None
-        qual = qual.checkpoint()
-        dates = qual.select("session_date")
-        if old_dates is not None:
-            dates = dates.unionByName(old_dates)
-        dates = dates.distinct().checkpoint()
-        _overwrite_days(qual, qual_dir)
-        counts = (
-            spark.read.parquet(qual_dir)
-            .join(F.broadcast(dates), "session_date", "left_semi")
-            .groupBy("session_date")
-            .agg(F.count_distinct("user_pseudo_id").cast("long").alias("users"))
-        )
-        recounted = dates.join(counts, "session_date", "left").select(
-            "session_date", F.coalesce("users", F.lit(0)).cast("long").alias("users")
-        )
-        if path_exists(spark, daily_dir):
-            kept = spark.read.parquet(daily_dir).join(dates, "session_date", "left_anti")
-            recounted = kept.unionByName(recounted)
-        daily = recounted.where(F.col("users") > 0).checkpoint()
-        daily.coalesce(1).write.mode("overwrite").parquet(daily_dir)
-
-    query = (
-        events_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def read_daily_first_visits(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The maintained daily counts: session_date, users."""
-    return spark.read.schema("session_date string, users bigint").parquet(f"{out_dir}/daily")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from firstvisit.operators.classify import classify_sessions
@@ -53,7 +55,7 @@ def test_daily_first_visits_match_batch(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
     for delivery in (SECOND, FIRST, SECOND):
         _deliver(spark, delivery, landing)
-        sessions.run_daily_first_visits(spark, landing, out, ckpt)
+        sessions.run_session_upsert(spark, landing, out, ckpt)
     got = {r.session_date: r.users for r in sessions.read_daily_first_visits(spark, out).collect()}
     kept = classify_sessions(segment_sessions(sessions_of(events_frame(spark, FIRST + SECOND))))
     want = {
@@ -66,6 +68,35 @@ def test_daily_first_visits_match_batch(spark, tmp_path):
     assert got == want
 
 
+def test_stop_between_state_and_checkpoint_changes_nothing(spark, tmp_path, monkeypatch):
+    landing, state, ckpt, compacted = (str(tmp_path / p) for p in ("landing", "state", "ckpt", "compacted"))
+    _deliver(spark, SECOND, landing)
+    sessions.run_session_upsert(spark, landing, state, ckpt)
+    assert {r.session_date: r.users for r in sessions.read_daily_first_visits(spark, state).collect()} == {"20270106": 2}
+    _deliver(spark, FIRST, landing)
+    append = sessions.append_batch
+
+    def stop_after_writing(*args):
+        append(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(sessions, "append_batch", stop_after_writing)
+    with pytest.raises(StreamingQueryException):
+        sessions.run_session_upsert(spark, landing, state, ckpt)
+    monkeypatch.undo()
+    sessions.run_session_upsert(spark, landing, state, ckpt)
+    sessions.compact_state(spark, state, compacted)
+    for folder in (state, compacted):
+        # u1's session moved to the 5th, so only u4 is left on the 6th.
+        got = sessions.read_daily_first_visits(spark, folder).collect()
+        assert sorted((r.session_date, r.users) for r in got) == [("20270105", 1), ("20270106", 1)]
+        assert sessions.read_sessions(spark, folder).count() == 5
+
+
+def test_no_state_means_no_sessions(spark, tmp_path):
+    assert sessions.read_sessions(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_gate_status_follows_log(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / p) for p in ("landing", "out", "ckpt"))
     rows = [
