@@ -9,18 +9,20 @@ transition counts between the states ``(start)``, the channels,
 
 The removal effect of a channel is the share of the chain's conversion
 probability (from ``(start)``) that is lost when every step into that channel
-ends the journey instead. Conversions are credited to channels in proportion
-to their removal effects.
+ends the journey instead: the chance to reach the channel times the chance to
+convert from there. Conversions are credited to channels in proportion to
+their removal effects.
 
-Only the transition table leaves Spark's shuffles: it has at most
-(channels + 2) x (channels + 2) rows whatever the event volume, and its size
-is checked before it is shipped to the tasks that solve one chain each.
+Both chances follow from the expected visits between states, the sum of all
+powers of the transition matrix. The matrix is distributed in blocks, so any
+number of channel labels can take part.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+from pyspark import StorageLevel
+from pyspark.mllib.linalg.distributed import BlockMatrix, CoordinateMatrix
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,11 +32,11 @@ START = "(start)"
 CONVERSION = "(conversion)"
 NULL = "(null)"
 
-# Largest number of channel states whose transition matrix is sent to tasks;
-# (states + 3)^2 doubles is about 32 MB at this bound.
-MAX_CHANNEL_STATES = 2000
+# Rows and columns of a matrix block (8 MB of doubles).
+BLOCK = 1024
 
-RESULT_SCHEMA = "channel string, removal_conversion_probability double"
+# Powers of the transition matrix below this no longer change the sum.
+NEGLIGIBLE = 1e-13
 
 # Width of the start-time buckets that order a user's sessions (one hour):
 # session ids are whole seconds, so a bucket holds at most this many sessions
@@ -53,13 +55,15 @@ def journey_steps(sessions: DataFrame, bucket_seconds: int = BUCKET_SECONDS) ->
     sessions are ordered within (user, start bucket), which holds at most
     ``bucket_seconds`` sessions because ids are whole seconds; only each
     bucket's first and last session then meet in a per-user window, which has
-    one row per bucket the user was active in.
+    one row per bucket the user was active in. The narrow session rows are
+    checkpointed, as both steps read them.
     """
+    shared_root(sessions.sparkSession)
     bucket = F.floor(F.col("ga_session_id") / F.lit(bucket_seconds)).cast("long")
     local = Window.partitionBy("user_pseudo_id", "bucket").orderBy("ga_session_id", "session_number")
     ordered = sessions.select(
         "user_pseudo_id", "ga_session_id", "session_number", "channel", "converted", bucket.alias("bucket")
-    ).select(
+    ).checkpoint().select(
         "*",
         F.lag("ga_session_id").over(local).alias("previous_session"),
         F.lag("converted").over(local).alias("previous_converted"),
@@ -108,17 +112,58 @@ def journey_steps(sessions: DataFrame, bucket_seconds: int = BUCKET_SECONDS) ->
     )
 
 
-def _conversion_probability(matrix: np.ndarray, states: list[str], removed: int | None) -> float:
-    """Probability of reaching (conversion) from (start), with one channel made a dead end."""
-    probs = matrix.copy()
-    row_sums = probs.sum(axis=1, keepdims=True)
-    probs = np.divide(probs, row_sums, out=np.zeros_like(probs), where=row_sums > 0)
-    transient = [i for i, s in enumerate(states) if s not in (CONVERSION, NULL) and i != removed]
-    conv = states.index(CONVERSION)
-    q = probs[np.ix_(transient, transient)]
-    r = probs[transient, conv]
-    solved = np.linalg.lstsq(np.eye(len(transient)) - q, r, rcond=None)[0]
-    return float(solved[transient.index(states.index(START))])
+def expected_visits(steps: BlockMatrix) -> BlockMatrix:
+    """Visits to each state (column) expected from each state (row) on, its own start included.
+
+    ``steps`` holds the probabilities between states that a journey leaves
+    again. Each round doubles the number of steps that the sum covers.
+    """
+    spark_context = steps.blocks.context
+    states = steps.numRows()
+    ones = CoordinateMatrix(spark_context.range(states).map(lambda i: (i, i, 1.0)), states, states)
+    visits, power = ones.toBlockMatrix(BLOCK, BLOCK), steps.persist(StorageLevel.MEMORY_AND_DISK)
+    while power.blocks.map(lambda block: float(np.abs(block[1].toArray()).max())).fold(0.0, max) > NEGLIGIBLE:
+        visits = visits.add(power.multiply(visits)).persist(StorageLevel.MEMORY_AND_DISK)
+        power = power.multiply(power).persist(StorageLevel.MEMORY_AND_DISK)
+    return visits
+
+
+def _block_values(block) -> list[tuple[int, float, float]]:
+    """(state, visits from the first state, visits from itself) as far as a block of expected visits holds them."""
+    (row, column), matrix = block
+    values = matrix.toArray()
+    from_first = values[0] if row == 0 else np.zeros(values.shape[1])
+    from_itself = np.diag(values) if row == column else np.zeros(values.shape[1])
+    return [(column * BLOCK + i, float(a), float(b)) for i, (a, b) in enumerate(zip(from_first, from_itself))]
+
+
+def _chances(transitions: DataFrame) -> DataFrame:
+    """(state, reached, converts): the chance to get from (start) to each state, and from there to a conversion."""
+    spark = transitions.sparkSession
+    names = transitions.select("from_state").where(F.col("from_state") != START).distinct()
+    numbered = names.rdd.map(lambda row: row[0]).zipWithIndex().map(lambda pair: (pair[0], pair[1] + 1))
+    states = spark.createDataFrame(
+        spark.sparkContext.parallelize([(START, 0)], 1).union(numbered), "state string, number long").checkpoint()
+    size = states.count()
+    leaving = transitions.groupBy("from_state").agg(F.sum("steps").alias("leaving"))
+    shares = transitions.join(leaving, "from_state").withColumn("share", F.col("steps") / F.col("leaving")).join(
+        states.select(F.col("state").alias("from_state"), F.col("number").alias("row")), "from_state")
+    inner = shares.join(states.select(F.col("state").alias("to_state"), F.col("number").alias("column")), "to_state")
+    ends = shares.where(F.col("to_state") == CONVERSION).select("row", F.lit(0).cast("long"), "share")
+
+    def matrix(entries: DataFrame, columns: int) -> BlockMatrix:
+        entries = entries.unionAll(spark.range(1).selectExpr("id", "id", "0D"))  # a matrix needs an entry
+        return CoordinateMatrix(entries.rdd.map(tuple), size, columns).toBlockMatrix(BLOCK, BLOCK)
+
+    visits = expected_visits(matrix(inner.select("row", "column", "share"), size))
+    met = spark.createDataFrame(visits.blocks.flatMap(_block_values), "number long, from_first double, from_itself double")
+    met = met.groupBy("number").agg((F.sum("from_first") / F.sum("from_itself")).alias("reached"))
+    converts = spark.createDataFrame(
+        visits.multiply(matrix(ends, 1)).blocks.flatMap(
+            lambda block: [(block[0][0] * BLOCK + i, float(v)) for i, v in enumerate(block[1].toArray()[:, 0])]),
+        "number long, converts double")
+    return states.join(met, "number").join(converts, "number", "left").select(
+        "state", "reached", F.coalesce("converts", F.lit(0.0)).alias("converts"))
 
 
 def removal_effects(transitions: DataFrame) -> DataFrame:
@@ -128,55 +173,22 @@ def removal_effects(transitions: DataFrame) -> DataFrame:
     conversions (journeys the channel closed with a conversion),
     conversion_probability (of the whole chain), removal_effect and
     attributed_conversions (all conversions shared by removal effect).
+    Without journeys there are no rows.
     """
-    spark = transitions.sparkSession
-    shared_root(spark)
-    # The counts are a few hundred rows at most; keep them so later steps do
-    # not recompute the sessions behind them.
+    shared_root(transitions.sparkSession)
+    # Later steps read the counts several times, but not the sessions behind them.
     transitions = transitions.checkpoint()
-    channels = transitions.where(~F.col("from_state").isin(START)).select(F.col("from_state").alias("channel"))
-    channels = channels.distinct()
-    count = channels.count()
-    if count > MAX_CHANNEL_STATES:
-        raise ValueError(f"{count} channel states exceed the transition matrix bound of {MAX_CHANNEL_STATES}")
-    table = transitions.collect()
-    states = [START] + sorted({r.from_state for r in table} - {START}) + [CONVERSION, NULL]
-    index = {s: i for i, s in enumerate(states)}
-    matrix = np.zeros((len(states), len(states)))
-    for r in table:
-        matrix[index[r.from_state], index[r.to_state]] += r.steps
-    base = _conversion_probability(matrix, states, None)
-    shared = spark.sparkContext.broadcast((matrix, states))
-
-    def solve(parts):
-        m, names = shared.value
-        for part in parts:
-            yield pd.DataFrame({
-                "channel": part["channel"],
-                "removal_conversion_probability": [
-                    _conversion_probability(m, names, names.index(c)) for c in part["channel"]
-                ],
-            })
-
-    solved = channels.repartition(max(1, min(count, spark.sparkContext.defaultParallelism)), "channel").mapInPandas(
-        solve, RESULT_SCHEMA
-    )
-    out_steps = transitions.groupBy(F.col("from_state").alias("channel")).agg(
+    chances = _chances(transitions).checkpoint()
+    base = chances.where(F.col("state") == START).first()["converts"]
+    out_steps = transitions.where(F.col("from_state") != START).groupBy(F.col("from_state").alias("channel")).agg(
         F.sum("steps").alias("journeys_through"),
         F.sum(F.when(F.col("to_state") == CONVERSION, F.col("steps")).otherwise(0)).alias("conversions"),
     )
-    total_conversions = float(matrix[:, index[CONVERSION]].sum())
-    effect = (
-        F.when(F.lit(base) > 0, F.greatest(F.lit(0.0), 1 - F.col("removal_conversion_probability") / F.lit(base)))
-        .otherwise(F.lit(0.0))
-    )
-    with_effect = solved.join(out_steps, "channel").select(
+    effect = F.least(F.lit(1.0), F.col("reached") * F.col("converts") / F.lit(base)) if base > 0 else F.lit(0.0)
+    with_effect = out_steps.join(chances.withColumnRenamed("state", "channel"), "channel").select(
         "channel", "journeys_through", "conversions",
         F.lit(base).alias("conversion_probability"), effect.alias("removal_effect"),
     )
-    everything = Window.partitionBy()
-    share = F.col("removal_effect") / F.sum("removal_effect").over(everything)
-    return with_effect.withColumn(
-        "attributed_conversions",
-        F.when(F.sum("removal_effect").over(everything) > 0, share * F.lit(total_conversions)).otherwise(F.lit(0.0)),
-    )
+    totals = with_effect.agg(F.sum("removal_effect"), F.sum("conversions")).first()
+    credit = F.col("removal_effect") / totals[0] * totals[1] if totals[0] else F.lit(0.0)
+    return with_effect.withColumn("attributed_conversions", credit)

@@ -126,6 +126,26 @@ def test_markov_without_conversions_credits_nothing(spark):
     assert {r.channel: r.attributed_conversions for r in result.collect()} == {"x": 0.0, "y": 0.0}
 
 
+def test_markov_with_thousands_of_labels(spark):
+    # Every user meets a label of their own, then the shared one; every second user converts there.
+    users = 2100
+    df = spark.range(users).selectExpr("cast(id as string) user_pseudo_id", "id % 2 = 0 converts", "concat('label', id) own")
+    df = df.selectExpr("user_pseudo_id", """explode(array(
+        named_struct('ga_session_id', 1L, 'session_number', 1L, 'channel', own, 'converted', false),
+        named_struct('ga_session_id', 2L, 'session_number', 2L, 'channel', 'shared', 'converted', converts))) s""").select(
+        "user_pseudo_id", "s.*")
+    result = {r.channel: r for r in attribution.removal_effects(attribution.journey_steps(df)).collect()}
+    assert len(result) == users + 1
+    assert result["shared"].removal_effect == pytest.approx(1.0)
+    assert result["label7"].removal_effect == pytest.approx(1 / users)
+    assert result["shared"].attributed_conversions == pytest.approx(users / 4)
+
+
+def test_markov_without_sessions_is_empty(spark):
+    steps = attribution.journey_steps(spark.createDataFrame([], SESSION_SCHEMA))
+    assert attribution.removal_effects(steps).count() == 0
+
+
 def test_markov_job_credits_every_conversion(spark, sf001):
     result = modeling.markov_channel_attribution(spark, sf001).collect()
     journeys = modeling.channel_journeys(spark, sf001).where("converted").count()
