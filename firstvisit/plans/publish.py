@@ -3,14 +3,16 @@
 One code path serves a single month, a backfill of many months and a resumed
 backfill: gate every requested month from the shard column alone, compute the
 reports of the passing months in one pass (the month is part of the session
-key and of every grouping set), write their documents with dynamic partition
-overwrite, record them in a progress log, and write the index last.
+key and of every grouping set), write each month's document and record it in a
+progress log, and write the index last.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import logging
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -29,11 +31,16 @@ from firstvisit.sources.documents import (
     write_month_reports,
 )
 from firstvisit.sources.events import read_events
-from firstvisit.sources.storage import path_exists
+from firstvisit.sources.storage import path_exists, shared_root
 from firstvisit.spec import DEFAULT_SPEC, ReportSpec
 
 DEFAULT_DATASET = "analytics"
 
+# One row per committed month of a run; a row without a month closes the run.
+PROGRESS_SCHEMA = "run_id string, run_key string, started_at timestamp, month string"
+
+log = logging.getLogger(__name__)
+
 
 def assemble_documents(report: DataFrame, coverage: DataFrame, generated_at: str, dataset: str,
                        spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -136,47 +143,65 @@ def run_key(months: list[str], allow_partial: bool, dataset: str, spec: ReportSp
     return hashlib.sha1(payload.encode("utf-8")).hexdigest()
 
 
-def finished_months(spark: SparkSession, target: PublishTarget, key: str) -> set[str]:
-    """Months whose documents a run with the same arguments already committed."""
+@dataclass(frozen=True)
+class Run:
+    """One run of a set of arguments, and the months it has committed so far."""
+
+    run_id: str
+    key: str
+    started_at: datetime
+    months: frozenset[str] = frozenset()
+
+    def record(self, spark: SparkSession, target: PublishTarget, month: str | None) -> None:
+        """Notes in the progress log that a month's document is committed or, with None, that the run has ended."""
+        row = (self.run_id, self.key, self.started_at, month)
+        spark.createDataFrame([row], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(target.progress)
+
+
+def stopped_run(spark: SparkSession, target: PublishTarget, key: str) -> Run | None:
+    """The latest run with these arguments, unless it came to its end."""
     if not path_exists(spark, target.progress):
-        return set()
-    rows = spark.read.parquet(target.progress).where(F.col("run_key") == key).select("month").distinct().collect()
-    return {r["month"] for r in rows}
+        return None
+    runs = spark.read.schema(PROGRESS_SCHEMA).parquet(target.progress).where(F.col("run_key") == key).groupBy(
+        "run_id", "started_at").agg(F.collect_set("month").alias("months"), F.bool_or(F.col("month").isNull()).alias("ended"))
+    latest = runs.orderBy(F.col("started_at").desc()).first()
+    if latest is None or latest["ended"]:
+        return None
+    return Run(latest["run_id"], key, latest["started_at"], frozenset(latest["months"]))
 
 
-def record_finished(spark: SparkSession, target: PublishTarget, key: str, months: list[str], stamp: str) -> None:
-    """Appends the months whose documents just committed to the progress log."""
-    rows = [(key, m, stamp) for m in months]
-    spark.createDataFrame(rows, "run_key string, month string, finished_at string").coalesce(1).write.mode(
-        "append"
-    ).parquet(target.progress)
+def failure_reason(verdict) -> str:
+    """Why a month failed the gate, from its completeness row."""
+    if not verdict["days_available"]:
+        return f"{verdict['month']}: no day has arrived"
+    return f"{verdict['month']}: the last day is missing, the newest one is {verdict['last_shard']}"
 
 
 def publish_months(spark: SparkSession, events_path: str, months: list[str], target: PublishTarget,
                    allow_partial: bool = False, as_of: str | datetime | None = None,
                    dataset: str = DEFAULT_DATASET, spec: ReportSpec = DEFAULT_SPEC,
-                   resume: bool = False, write_index: bool = True) -> DataFrame:
+                   resume: bool = False) -> DataFrame:
     """Gates each month, publishes those that pass, merges them into the index, returns their documents.
 
-    A month that fails the gate writes nothing. Documents are written before
-    the progress log and the index; with ``resume`` a restarted run skips
-    months a run with the same arguments already committed and rewrites the
-    index from all finished months, so a stop at any point leaves either the
-    old or the new document of a month and the index is never ahead of them.
+    A month that fails the gate writes nothing, and the reason is logged. Each
+    month is recorded once its document is written, and the index comes last.
+    With ``resume``, months that a stopped run with the same arguments has
+    recorded are kept; a run that ended is never resumed.
     """
     months = sorted({check_month(m) for m in months})
-    if not months:
-        return spark.createDataFrame([], read_month_reports(spark, target.reports).schema)
     as_of = as_of or datetime.now(timezone.utc)
     stamp = local_stamp(as_of, spec.time_zone)
     events = read_events(spark, events_path)
-    verdicts = gate(events, months, allow_partial).collect()
+    verdicts = gate(events, months, allow_partial).collect() if months else []
+    for verdict in verdicts:
+        if verdict["verdict"] != "pass":
+            log.warning("not published, %s", failure_reason(verdict))
     passing = sorted(r["month"] for r in verdicts if r["verdict"] == "pass")
     if not passing:
         return spark.createDataFrame([], read_month_reports(spark, target.reports).schema)
     key = run_key(months, allow_partial, dataset, spec)
-    done = finished_months(spark, target, key) if resume else set()
-    todo = [m for m in passing if m not in done]
+    run = (stopped_run(spark, target, key) if resume else None) or Run(uuid.uuid4().hex, key, datetime.now())
+    todo = [m for m in passing if m not in run.months]
     if todo:
         coverage = spark.createDataFrame(
             [(r["month"], r["days_available"], r["partial"]) for r in verdicts if r["month"] in todo],
@@ -184,9 +209,11 @@ def publish_months(spark: SparkSession, events_path: str, months: list[str], tar
         )
         scoped = events.where(month_filter(todo))
         report = monthly_reports(scoped, months_frame(spark, todo), spec)
-        docs = assemble_documents(report, coverage, stamp, dataset, spec)
-        write_month_reports(docs, target.reports)
-        record_finished(spark, target, key, todo, stamp)
-    if write_index:
-        write_month_index(spark, merged_months(existing_months(spark, target), passing), stamp, target.index)
+        shared_root(spark)
+        docs = assemble_documents(report, coverage, stamp, dataset, spec).checkpoint()
+        for month in todo:
+            write_month_reports(docs.where(F.col("month") == month), target.reports)
+            run.record(spark, target, month)
+    write_month_index(spark, merged_months(existing_months(spark, target), passing), stamp, target.index)
+    run.record(spark, target, None)
     return read_month_reports(spark, target.reports).where(F.col("month").isin(passing)).select(*DOCUMENT_COLUMNS)

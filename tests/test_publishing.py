@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from firstvisit.jobs import publishing, report
-from firstvisit.plans.publish import PublishTarget, merged_months, publish_months
+from firstvisit.plans import publish
+from firstvisit.plans.publish import merged_months
 from firstvisit.sources.documents import read_index_table
 
+from .helpers import event, events_frame
+
 AS_OF = "2027-02-02T01:17:00Z"
 
 
@@ -63,21 +68,50 @@ def test_backfill_equals_monthly_runs(spark, sf001, tmp_path):
     assert set(months) <= set(index)
 
 
-def test_resumed_backfill_equals_uninterrupted_run(spark, sf001, tmp_path):
-    months = ("2026-12", "2027-01")
-    whole = str(tmp_path / "whole")
-    expected = {r.month: _doc(r) for r in publishing.backfill_months(
-        spark, sf001, months, as_of=AS_OF, out=whole).collect()}
-    stopped = str(tmp_path / "stopped")
-    # A run that stopped after committing its first month's document, before the index.
-    target = PublishTarget(stopped, seed_index=f"{sf001}/month_index.parquet")
-    first = publish_months(spark, f"{sf001}/web_events.parquet", list(months), target, as_of=AS_OF,
-                           resume=True, write_index=False)
-    assert first.count() == 2
-    resumed = {r.month: _doc(r) for r in publishing.resume_backfill(
-        spark, sf001, months, as_of=AS_OF, out=stopped).collect()}
-    assert resumed == expected
-    assert _index_months(spark, stopped) == _index_months(spark, whole)
+def _export(spark, folder, visitors):
+    """Two complete months with one visitor each day named, as an event table."""
+    rows = [event(user, 1_000_000 * sid, sid=sid, number=1, url="https://www.shop.example/", date=shard, shard=shard)
+            for shard in ("20261231", "20270131") for sid, user in enumerate(visitors, start=10)]
+    events_frame(spark, rows).write.parquet(f"{folder}/web_events.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(("step", "calls_before"), [
+    ("write_month_reports", 0), ("write_month_reports", 1), ("write_month_index", 0), ("existing_months", 0)])
+def test_resumed_backfill_equals_uninterrupted_run(spark, tmp_path, monkeypatch, step, calls_before):
+    months, out = ("2026-12", "2027-01"), str(tmp_path / "stopped")
+    first, again = _export(spark, tmp_path / "first", ["a"]), _export(spark, tmp_path / "again", ["a", "b"])
+    # An earlier run with the same arguments ended; since then a day was exported again.
+    assert [r.total_users for r in publishing.backfill_months(spark, first, months, as_of=AS_OF, out=out).collect()] == [1, 1]
+    whole = publishing.backfill_months(spark, again, months, as_of=AS_OF, out=str(tmp_path / "whole"))
+    calls, real = [], getattr(publish, step)
+
+    def stop(*args):
+        calls.append(step)
+        if len(calls) > calls_before:
+            raise KeyboardInterrupt
+        return real(*args)
+
+    monkeypatch.setattr(publish, step, stop)
+    with pytest.raises(KeyboardInterrupt):
+        publishing.backfill_months(spark, again, months, as_of=AS_OF, out=out)
+    monkeypatch.undo()
+    resumed = publishing.resume_backfill(spark, again, months, as_of=AS_OF, out=out)
+    assert {r.month: _doc(r) for r in resumed.collect()} == {r.month: _doc(r) for r in whole.collect()}
+    assert {r.total_users for r in resumed.collect()} == {2}
+    assert _index_months(spark, out) == ["2027-01", "2026-12"]
+
+
+def test_failed_gate_says_why(spark, tmp_path, caplog):
+    folder = _export(spark, tmp_path, ["a"])
+    assert publishing.backfill_months(spark, folder, ("2026-11",), as_of=AS_OF).count() == 0
+    assert "2026-11: no day has arrived" in caplog.text
+
+
+@pytest.mark.parametrize(("as_of", "month"), [("2027-01-31T14:59:59Z", "2026-12"), ("2027-01-31T15:00:00Z", "2027-01")])
+def test_scheduled_month_changes_at_local_midnight(spark, tmp_path, as_of, month):
+    folder = _export(spark, tmp_path, ["a"])
+    assert [r.month for r in publishing.scheduled_publish(spark, folder, as_of).collect()] == [month]
 
 
 def test_index_merge_is_idempotent():
