@@ -63,10 +63,17 @@ def _may_match(a: str, b: str, similarity: float) -> Column:
 
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """(content) of the later lines of those pairs that are similar enough."""
-    later, earlier = (lines.select(F.col("content").alias(name), F.col("words").alias(f"{name}_words")) for name in ("later", "earlier"))
+    """(content) of the later lines of those pairs that are similar enough.
+
+    Both tables here are written, so that Spark knows their sizes; only lines in
+    some pair have their words moved.
+    """
+    pairs = written(pairs.distinct(), "line_pairs")
+    paired = pairs.select(F.col("later").alias("content")).unionAll(pairs.select("earlier")).distinct()
+    words = written(lines.select("content", "words").join(paired, "content", "left_semi"), "paired_lines")
+    later, earlier = (words.select(F.col("content").alias(name), F.col("words").alias(f"{name}_words")) for name in ("later", "earlier"))
     shared = F.size(F.array_intersect("later_words", "earlier_words"))
-    return (pairs.distinct().join(later, "later").join(earlier, "earlier")
+    return (pairs.join(later, "later").join(earlier, "earlier")
             .where(shared >= (F.size("later_words") + F.size("earlier_words") - shared) * similarity)
             .select(F.col("later").alias("content")).distinct())
 
@@ -78,7 +85,9 @@ def _near_repeats(lines: DataFrame, similarity: float) -> DataFrame:
     lines that do not are compared with all others, so many variants of one
     line are not compared among themselves.
     """
-    rare = lines.select("content", "first", "n", "even", "odd", F.posexplode("rarest").alias("place", "word"))
+    n = F.col("n")
+    rarest = F.slice("words", F.lit(1), n - F.ceil(n * similarity).cast("int") + 1)
+    rare = lines.select("content", "first", "n", "even", "odd", F.posexplode(rarest).alias("place", "word"))
     pair = F.col("a.content").alias("later"), F.col("b.content").alias("earlier")
     earlier = (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & _may_match("a", "b", similarity)
     earliest = rare.groupBy("word").agg(F.min(F.struct("first", "content", "n", "even", "odd", "place")).alias("line")).select("word", "line.*")
@@ -97,12 +106,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.select(F.struct("doc_id", "number", "row").alias("at"), _word_hashes("line").alias("words"))
     lines = written(lines.select("at", "words", F.xxhash64("words").alias("content")), "lines").where("size(words) > 0")
-    n = F.size("words")
     distinct = lines.groupBy("content").agg(F.min("at").alias("first"), F.first("words").alias("words"))
     distinct = distinct.select("content", "first", F.sort_array(F.transform("words", _rarity(lines))).alias("words"))
     distinct = written(distinct.select(
-        "content", "first", "words", n.alias("n"), _parity(0).alias("odd"), _parity(1).alias("even"),
-        F.slice("words", F.lit(1), n - F.ceil(n * similarity).cast("int") + 1).alias("rarest")), "distinct_lines")
+        "content", "first", "words", F.size("words").alias("n"), _parity(0).alias("odd"), _parity(1).alias("even")), "distinct_lines")
     near = _near_repeats(distinct, similarity).withColumn("near", F.lit(True))
     repeats = lines.select("content", "at").join(distinct.select("content", "first").join(near, "content", "left"), "content")
     repeats = repeats.where((F.col("at") > F.col("first")) | F.col("near"))
