@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from firstvisit.llm.decontamination import benchmark_overlaps
 from firstvisit.llm.importance import resample, top_rows
-from firstvisit.llm.licenses import license_statements
+from firstvisit.llm.licenses import TEMPLATES, license_statements
 from firstvisit.llm.neighbours import nearest_neighbours
 from firstvisit.llm.packing import PackingCosts, pack_documents
 from firstvisit.llm.token_store import decode_blocks, encode_blocks, read_tokens, write_tokens
@@ -102,6 +103,21 @@ def test_license_lines(spark):
     assert [(r.doc_id, r.line_number, r.license, r.words_missing) for r in got] == [(1, 1, "MIT", 0)]
 
 
+@pytest.mark.parametrize("width", [20, 72, 500])
+def test_every_license_notice_is_found_however_it_is_wrapped(spark, width):
+    notices = [(name, notice) for name, notices in TEMPLATES.items() for notice in notices]
+    docs = [(i, "\n".join(f" * {line}" for line in textwrap.wrap(f"Some program. {notice} See the manual.", width)), "x", "x")
+            for i, (_, notice) in enumerate(notices)]
+    got = license_statements(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, (name, _) in enumerate(notices)]
+
+
+def test_all_licenses_of_a_line_are_found(spark):
+    docs = [(1, "Licensed under the Apache License, Version 2.0 or the MIT License. All rights reserved.", "x", "x")]
+    got = license_statements(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {r.license for r in got} == {"Apache-2.0", "MIT", "all-rights-reserved"}
+
+
 def test_sample_prefers_the_target(spark):
     docs = spark.createDataFrame([(i, ("good plain text " if i % 2 else "#### $$$$ ") * 20, "x", "x") for i in range(100)], SCHEMA)
     assert {r.doc_id % 2 for r in resample(docs, docs.where("doc_id % 2 = 1"), 0.5).collect()} == {1}
