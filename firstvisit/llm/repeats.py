@@ -57,7 +57,9 @@ def phrases(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     np.add.at(both, np.maximum(places[twice + 1] - width + 1, 0), 1)
     np.add.at(both, np.minimum(places[twice] + 1, len(least)), -1)
     covered = np.concatenate([[0], np.cumsum(np.cumsum(both[:-1]) > 0)])
-    return least[firsts], span_hashes(sums, firsts, firsts + counts - 1 + length), firsts, counts, covered[firsts + counts] > covered[firsts]
+    # Triggers exactly ``width`` apart never share a window, but their windows follow each other in one run.
+    repeats = (covered[firsts + counts] > covered[firsts]) | (counts > width)
+    return least[firsts], span_hashes(sums, firsts, firsts + counts - 1 + length), firsts, counts, repeats
 
 
 def _all_phrases(texts: DataFrame, length: int) -> DataFrame:

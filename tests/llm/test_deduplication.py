@@ -56,6 +56,8 @@ def test_removed_bytes_equal_brute_force(spark):
     texts = ["".join(rng.choice(passages) if rng.random() < 0.5 else "".join(rng.choice("cdefgh") for _ in range(30))
                      for _ in range(rng.randint(1, 6))) for _ in range(40)]
     texts += [texts[0], None, "", "x" * 500, "short"]
+    # Texts that repeat only themselves, with periods around the distance at which two triggers no longer share a window.
+    texts += ["".join(rng.choices("ijklmnop", k=period)) * 9 for period in range(8, 15)]
     data = [(t or "").encode() for t in texts]
     seen = collections.Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
     expected = {}
