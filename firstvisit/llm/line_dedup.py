@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstvisit.llm.tables import written
+from firstvisit.llm.tables import ROW, numbered, written
 
 SIMILARITY = 0.8
 
@@ -100,7 +100,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """(row, numbers): the lines of each document, counted from 0, that match an earlier line.
 
     ``docs`` has ``doc_id``, ``text`` and a ``row`` that names the document.
-    Earlier means a smaller doc_id, then a smaller line number. Lines without
+    Earlier means a smaller doc_id, then a smaller line number, then a smaller row. Lines without
     words match nothing.
     """
     lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -119,12 +119,13 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without lines that match an earlier line of any document; other columns stay as they are.
 
-    A null text stays null; a text whose lines all go becomes empty. An empty
-    table gives no rows.
+    A null text stays null; a text whose lines all go becomes empty. Of rows
+    with the same doc_id and text, one keeps its lines. An empty table gives no
+    rows.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    found = repeated_lines(keyed.select("doc_id", "text", F.col("_row").alias("row")), similarity)
-    found = found.select(F.col("row").alias("_row"), F.col("numbers").alias("_numbers"))
+    keyed = numbered(docs)
+    found = repeated_lines(keyed.select("doc_id", "text", F.col(ROW).alias("row")), similarity)
+    found = found.select(F.col("row").alias(ROW), F.col("numbers").alias("_numbers"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_numbers", i)), "\n")
     text = F.when(F.col("_numbers").isNull(), F.col("text")).otherwise(kept)
-    return keyed.join(found, "_row", "left").withColumn("text", text).select(*docs.columns)
+    return keyed.join(found, ROW, "left").withColumn("text", text).select(*docs.columns)

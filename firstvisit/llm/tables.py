@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firstvisit.sources.storage import fresh_folder
 
+# Column that tells rows apart, also those with equal or missing ids.
+ROW = "_row_number"
+
 
 def written(frame: DataFrame, purpose: str) -> DataFrame:
     """Writes ``frame`` once as a Parquet table and returns the table, so later steps don't compute it again."""
@@ -13,3 +17,11 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number in ``ROW``, written so that every later read sees the same numbers.
+
+    A table that has the column already is returned as it is.
+    """
+    return docs if ROW in docs.columns else written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
