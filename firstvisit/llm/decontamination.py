@@ -3,7 +3,8 @@
 Every stretch of eight words is hashed under fixed masks that ignore some of
 its positions, so a replaced word spoils only the masks that look at it.
 Hashes met in a benchmark item lead to an alignment of text and item, which is
-then compared word by word around the hit.
+then compared word by word. Words left out of or put into a passage shift its
+rest, so neighbouring alignments with one item are counted together.
 """
 
 from __future__ import annotations
@@ -20,9 +21,15 @@ from pyspark.sql import functions as F
 
 from firstvisit.llm.rolling import mix, text_chunks, words_of
 
-# Word positions that each mask looks at; the third and later masks serve items with fewer than eight words.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 4, 5, 7))
-SHORT_MASKS = {n: tuple(range(n)) for n in (5, 6, 7)}
+# Word positions that each mask looks at. Together they find every item of eight or more words, and every
+# stretch of up to 20, in which a fifth of the words are replaced, wherever these stand.
+MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 3, 5, 6, 7), (0, 1, 2, 3, 4, 5), (0, 1, 2, 5, 6, 7), (0, 1, 2, 4, 5, 6), (0, 2, 3, 5, 6, 7),
+         (0, 1, 2, 3, 4, 6))
+# Items with fewer words are looked up whole, but for any one word.
+SHORT_MASKS = {n: tuple(tuple(i for i in range(n) if i != gone) for gone in range(n)) for n in (5, 6, 7)}
+
+# So many equal words in a row are an overlap, however short the excerpt.
+EXACT_WORDS = 13
 
 # Benchmark text held by each task at a time; a larger benchmark is compared in several passes.
 SLICE_BYTES = 32 << 20
@@ -65,12 +72,13 @@ class BenchmarkIndex:
         words, firsts = np.concatenate(words), np.cumsum(np.concatenate(counts))
         sizes = np.diff(firsts)
         masks, hashes, places = [], [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
-        for mask in (*MASKS, *(SHORT_MASKS[n] for n in SHORT_MASKS if (sizes == n).any())):
+        short = [(mask, n) for n in SHORT_MASKS if (sizes == n).any() for mask in SHORT_MASKS[n]]
+        for mask, size in (*((mask, None) for mask in MASKS), *short):
             stretches = _masked(words, mask)
             left = np.repeat(firsts[1:], sizes) - np.arange(len(words))
             fits = left[: len(stretches)] > mask[-1]
-            if mask in SHORT_MASKS.values():
-                fits &= np.repeat(sizes, sizes)[: len(stretches)] == len(mask)
+            if size:
+                fits &= (np.repeat(sizes, sizes)[: len(stretches)] == size) & (left[: len(stretches)] == size)
             masks.append(mask)
             places.append(np.flatnonzero(fits))
             hashes.append(stretches[places[-1]])
@@ -96,30 +104,44 @@ class BenchmarkIndex:
             found.append(np.stack([text, item, at - place + self.firsts[item]], axis=1)[inside])
         return np.unique(np.concatenate(found), axis=0)
 
-    def overlap(self, words: np.ndarray, text: tuple[int, int], item: int, begin: int, window: int,
+    def overlap(self, words: np.ndarray, text: tuple[int, int], item: int, begins: list[int], window: int,
                 share: float) -> tuple[int, int, int] | None:
-        """First word, words and equal words of the stretch where text and item agree well enough, if any."""
-        first, end = self.firsts[item], self.firsts[item + 1]
-        a, b = max(begin, text[0]), min(begin + end - first, text[1])
-        size = min(window, end - first)
-        if b - a < size:
-            return None
-        equal = words[a:b] == self.words[first + a - begin : first + b - begin]
+        """First word, words and equal words of the stretch where text and item agree well enough, if any.
+
+        ``begins`` are the ascending places of the item's first word in neighbouring alignments.
+        """
+        first, size = self.firsts[item], self.firsts[item + 1] - self.firsts[item]
+        equal = np.zeros(begins[-1] + size - begins[0], dtype=bool)
+        met = []
+        for begin in begins:
+            a, b = max(begin, text[0]), min(begin + size, text[1])
+            same = np.flatnonzero(words[a:b] == self.words[first + a - begin : first + b - begin]) + a
+            equal[same - begins[0]] = True
+            met.append((same, same - begin))
         sums = np.concatenate([[0], np.cumsum(equal)])
-        good = np.flatnonzero(sums[size:] - sums[:-size] >= math.ceil(share * size))
-        if not len(good):
+        part = min(window, size)
+        enough = math.ceil(share * part - 1e-9)
+        good = [(int(found[0]), int(found[-1]) + n) for n, least in ((part, enough), (EXACT_WORDS, EXACT_WORDS))
+                if len(found := np.flatnonzero(sums[n:] - sums[:-n] >= least))]
+        if not good:
             return None
-        low, high = int(good[0]), int(good[-1]) + size
-        return a + low - text[0], high - low, int(sums[high] - sums[low])
+        low = max(min(a for a, _ in good) + begins[0], text[0])
+        high = min(max(b for _, b in good) + begins[0], text[1])
+        n_equal = int(sums[high - begins[0]] - sums[low - begins[0]])
+        if len(begins) > 1:
+            # A word of the item counts once, however often the text repeats it.
+            n_equal = min(n_equal, len(np.unique(np.concatenate([place[(at >= low) & (at < high)] for at, place in met]))))
+        return (low - text[0], high - low, n_equal) if n_equal >= min(enough, EXACT_WORDS) else None
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 20, share: float = 0.8,
                        slice_bytes: int = SLICE_BYTES) -> DataFrame:
-    """One row per document, benchmark item and alignment where they agree in most words of a stretch.
+    """One row per document, benchmark item and place where they agree in most words of a stretch.
 
     A stretch is ``window`` words long, or the whole item if that is shorter;
     at least ``share`` of its words must be equal, ignoring case and
-    punctuation. Items with fewer than five words match nothing; so do null
+    punctuation. ``EXACT_WORDS`` equal words in a row are enough, too. Words
+    may also be left out or put in, as many as a stretch may lack. Items with fewer than five words match nothing; so do null
     and empty texts. ``docs`` needs ``doc_id`` and ``text``, ``benchmark``
     ``item_id`` and ``text``; other columns are ignored. ``first_word`` counts
     the document's words from 0.
@@ -133,6 +155,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 20,
     slices = max(1, math.ceil(size / slice_bytes))
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").where("text is not null")
 
+    shift = window - math.ceil(share * window - 1e-9)
+
     def compare(index) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known: BenchmarkIndex = index.value
@@ -140,9 +164,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 20,
                 rows, names = [], batch.column("doc_id").to_pylist()
                 for first, data, offsets in text_chunks(batch.column("text")):
                     words, firsts = words_of(data, offsets)
-                    for text, item, begin in known.alignments(words, firsts).tolist():
+                    hits = known.alignments(words, firsts)
+                    steps = np.diff(hits, axis=0)
+                    edges = np.flatnonzero((steps[:, 0] != 0) | (steps[:, 1] != 0) | (steps[:, 2] > shift)) + 1
+                    for near in np.split(hits, edges) if len(hits) else []:
+                        text, item = near[0, :2].tolist()
                         span = (int(firsts[text]), int(firsts[text + 1]))
-                        if found := known.overlap(words, span, item, begin, window, share):
+                        if found := known.overlap(words, span, item, near[:, 2].tolist(), window, share):
                             rows.append((names[first + text], known.item_ids[item], *found))
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(_ARROW)],
                                                  schema=_ARROW)

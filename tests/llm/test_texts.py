@@ -97,6 +97,19 @@ def test_overlaps_tolerate_replaced_words(spark):
         assert sorted((r.doc_id, r.item_id, r.first_word, r.n_equal) for r in got) == [(1, 7, 2, 25), (2, 7, 2, 23), (6, 8, 0, 5)]
 
 
+def test_excerpts_and_edited_items_are_overlaps(spark):
+    item = [f"item{i}" for i in range(30)]
+    short = [f"short{i}" for i in range(16)]
+    tiny = [f"tiny{i}" for i in range(5)]
+    cases = {"excerpt": item[8:22], "word put in": [*item[:15], "new", *item[15:]], "words put in": [*item[:9], "new", *item[9:18], "new", *item[18:27]],
+             "word left out": [*item[:11], *item[12:22]], "neighbours replaced": [*short[:7], "new", "new", *short[9:]],
+             "one of five replaced": [*tiny[:2], "new", *tiny[3:]], "too short": item[:12], "one part repeated": item[:6] * 5}
+    docs = [(i, " ".join(["before", "it", *words, "after", "it"]), name, "x") for i, (name, words) in enumerate(cases.items())]
+    items = spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate((item, short, tiny))], "item_id long, text string")
+    got = benchmark_overlaps(spark.createDataFrame(docs, SCHEMA), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 1), (5, 2)]
+
+
 def test_license_lines(spark):
     docs = [(1, "text\nReleased under the MIT License.\nmore", "x", "x"), (2, "A driving licence was lost", "x", "x"), (3, None, None, None)]
     got = license_statements(spark.createDataFrame(docs, SCHEMA)).collect()
