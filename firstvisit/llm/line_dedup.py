@@ -85,6 +85,7 @@ def _near_repeats(lines: DataFrame, similarity: float) -> DataFrame:
     lines that do not are compared with all others, so many variants of one
     line are not compared among themselves.
     """
+    similarity -= 1e-9  # so that rounding loses no pair at exactly this similarity
     n = F.col("n")
     rarest = F.slice("words", F.lit(1), n - F.ceil(n * similarity).cast("int") + 1)
     rare = lines.select("content", "first", "n", "even", "odd", F.posexplode(rarest).alias("place", "word"))

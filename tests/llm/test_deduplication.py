@@ -100,6 +100,14 @@ def test_lines_equal_brute_force(spark):
     assert {r[0]: r[1] for r in got.collect()} == expected
 
 
+@pytest.mark.parametrize("words, more", [(28, 7), (56, 14), (92, 23), (28, 8)])
+def test_lines_at_the_exact_similarity_match(spark, words, more):
+    line = " ".join(f"w{i}" for i in range(words))
+    longer = " ".join([line, *(f"more{i}" for i in range(more))])
+    got = drop_repeated_lines(spark.createDataFrame([(1, line, "x", 0), (2, longer, "x", 0)], SCHEMA)).collect()
+    assert {r[0]: r[1] for r in got} == {1: line, 2: "" if words >= 4 * more else longer}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert similar_documents(empty).count() == remove_repeats(empty).count() == drop_repeated_lines(empty).count() == 0
