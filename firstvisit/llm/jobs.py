@@ -19,9 +19,6 @@ from firstvisit.sources.storage import fresh_folder
 
 TOXIC_SCORE = 0.7
 
-# Share of a corpus that importance resampling keeps.
-SAMPLE_SHARE = 0.85
-
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -69,11 +66,15 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def target_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A sample of the documents that read like those labelled as good."""
-    docs = _table(spark, sf_dir, "documents")
-    good = _table(spark, sf_dir, "labels").where("quality = 1").select("doc_id").distinct().orderBy(
+    """A sample of the documents that read like those labelled as good, as large a share as is good among the labelled ones.
+
+    Without labels the sample is empty.
+    """
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    share = labels.where("quality in (0, 1)").agg(F.avg("quality")).first()[0] or 0.0
+    good = labels.where("quality = 1").select("doc_id").distinct().orderBy(
         F.xxhash64("doc_id")).limit(MAX_TARGET)
-    return resample(docs, docs.join(F.broadcast(good), "doc_id"), SAMPLE_SHARE)
+    return resample(docs, docs.join(F.broadcast(good), "doc_id"), share)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from firstvisit.llm.decontamination import benchmark_overlaps
 from firstvisit.llm.importance import resample, top_rows
+from firstvisit.llm.jobs import target_sample
 from firstvisit.llm.licenses import TEMPLATES, license_statements
 from firstvisit.llm.neighbours import nearest_neighbours
 from firstvisit.llm.packing import PackingCosts, pack_documents
@@ -139,6 +140,13 @@ def test_sample_prefers_the_target(spark):
     assert sorted((-r.key, r.doc_id) for r in top_rows(values, "key", 123, bins=5).collect()) == expected
 
 
+def test_sample_is_as_large_as_the_good_share(spark, tmp_path):
+    docs = [(i, ("good plain text " if i % 2 else "#### $$$$ ") * 20) for i in range(100)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert sorted(r.doc_id for r in target_sample(spark, str(tmp_path)).collect()) == list(range(1, 100, 2))
+
+
 def test_neighbours_against_brute_force(spark):
     data = np.random.default_rng(3).standard_normal((400, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(data)]
