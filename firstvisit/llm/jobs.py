@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstvisit.llm.decontamination import benchmark_overlaps
+from firstvisit.llm.exact_copies import exact_copies
 from firstvisit.llm.importance import MAX_TARGET, resample
 from firstvisit.llm.licenses import license_statements
 from firstvisit.llm.line_dedup import drop_repeated_lines
+from firstvisit.llm.middle import fill_in_middle, restored
 from firstvisit.llm.neighbours import nearest_neighbours
 from firstvisit.llm.ngram_join import SimilarityRule, similar_documents
 from firstvisit.llm.packing import pack_documents
@@ -91,3 +93,15 @@ def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest other vectors found for every hundredth vector."""
     vectors = _table(spark, sf_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def copies_to_keep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, which of all documents with the same text but for white space stays."""
+    return exact_copies(_table(spark, sf_dir, "documents"))
+
+
+def middle_filling_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hashes of every document rewritten for fill-in-the-middle training, and of the text restored from it."""
+    return fill_in_middle(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"))
