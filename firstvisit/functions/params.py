@@ -2,19 +2,42 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firstvisit.spec import DEFAULT_SPEC, ReportSpec
+
 
-def param_value(bag: Column | str, key: str, slot: str) -> Column:
-    """Value in ``slot`` (``int_value`` or ``string_value``) of the first entry named ``key``.
+def param_value(bag: Column | str, key: str, slot: str, on_duplicate: str = "raise",
+                checked: Column | None = None) -> Column:
+    """Value in ``slot`` (``int_value`` or ``string_value``) of the entry named ``key``.
 
     An absent key, a NULL or empty bag, or a value held only in the other slot
-    gives NULL. ``filter`` keeps the bag's order, so a repeated key yields its
-    first value. It stays a JVM higher-order function: no explode, no regroup.
+    gives NULL. A key that occurs twice has no single value: evaluating the
+    column then fails, in rows where ``checked`` holds (default: all). With
+    ``on_duplicate="first"`` the first entry counts. It stays a JVM
+    higher-order function: no explode, no regroup.
     """
+    if on_duplicate not in ("raise", "first"):
+        raise ValueError(f"on_duplicate must be 'raise' or 'first', got {on_duplicate!r}")
     bag = F.col(bag) if isinstance(bag, str) else bag
-    return F.get(F.filter(bag, lambda p: p["key"] == F.lit(key)), 0)["value"][slot]
+    found = F.filter(bag, lambda p: p["key"] == F.lit(key))
+    if on_duplicate == "first":
+        return F.get(found, 0)["value"][slot]
+    checked = F.lit(True) if checked is None else checked
+
+    def single(entry: Column, place: Column) -> Column:
+        repeated = F.raise_error(F.lit(f"event parameter {key!r} occurs more than once in a row"))
+        return F.when((place > 0) & checked, repeated).otherwise(entry["value"][slot])
+
+    return F.get(F.transform(found, single), 0)
+
+
+def repeats_parameter(bag: Column | str, spec: ReportSpec = DEFAULT_SPEC) -> Column:
+    """True when a parameter that the report reads occurs twice or more; other repeated keys are harmless."""
+    return reduce(lambda a, b: a | b, [key_count(bag, key) > 1 for key in spec.parameter_keys])
 
 
 def key_count(bag: Column | str, key: str) -> Column:

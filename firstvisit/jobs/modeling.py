@@ -32,10 +32,10 @@ def _all_sessions(spark: SparkSession, data_dir: str, spec: ReportSpec, extra_ag
 
 
 def channel_journeys(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Every session of the whole export with its channel and whether it held a conversion event."""
+    """Every session of the whole export with its channel, numbered by the user's journeys to a conversion event."""
     converted = F.max(F.col("event_name") == F.lit(spec.conversion_event))
-    sessions = _all_sessions(spark, data_dir, spec, {"converted": converted})
-    return classify.assign_channels(classify.default_traffic(sessions, spec), spec)
+    sessions = _all_sessions(spark, data_dir, spec, {"converted": converted, "started": F.min("event_timestamp")})
+    return attribution.numbered_journeys(classify.assign_channels(classify.default_traffic(sessions, spec), spec))
 
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -47,6 +47,26 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str, spec: ReportS
     return attribution.removal_effects(attribution.journey_steps(channel_journeys(spark, data_dir, spec)))
 
 
+def first_last_touch_attribution(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Conversions and their value credited to each journey's first and last channel, beside the Markov credit.
+
+    A conversion is worth the purchases of the session that ends its journey.
+    Every channel of any journey has a row.
+    """
+    purchases = spark.read.parquet(table(data_dir, "purchase_values"))
+    values = purchases.groupBy("user_pseudo_id", "ga_session_id").agg(F.sum("value").alias("value"))
+    journeys = channel_journeys(spark, data_dir, spec).checkpoint()
+    touches = attribution.touch_credits(journeys, values).checkpoint()
+    effects = attribution.removal_effects(attribution.journey_steps(journeys))
+    total_effect = effects.agg(F.sum("removal_effect")).first()[0]
+    total_value = touches.agg(F.sum("last_value")).first()[0]
+    value = F.col("removal_effect") / total_effect * (total_value or 0) if total_effect else F.lit(0.0)
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("first_conversions", "last_conversions", "first_value", "last_value")]
+    return effects.join(touches, "channel", "left").select(
+        "channel", *counts[:2], F.col("attributed_conversions").cast("double").alias("markov_conversions"), *counts[2:],
+        value.cast("double").alias("markov_value"))
+
+
 # --- learning the upstream label ----------------------------------------------------------
 
 

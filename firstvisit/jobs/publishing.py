@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from firstvisit.functions.calendar import local_stamp, parse_instant, previous_month, shard_month
-from firstvisit.functions.params import has_int_param
+from firstvisit.functions.calendar import check_month, local_stamp, parse_instant, previous_month, shard_month
+from firstvisit.functions.params import has_int_param, repeats_parameter
 from firstvisit.jobs.report import table
 from firstvisit.operators import gate as gate_ops
 from firstvisit.plans.pipeline import first_visit_report as report_of
@@ -30,6 +30,7 @@ from firstvisit.plans.publish import (
 )
 from firstvisit.schema import EVENT_SCHEMA
 from firstvisit.sources.documents import index_rows, read_index_table, write_month_index
+from firstvisit.sources.event_table import ShardEntry, newest_version, read_event_table, read_manifest, replace_shards
 from firstvisit.sources.events import read_events, read_export_log, read_month_requests, scan_events
 from firstvisit.sources.storage import fresh_folder, path_exists
 from firstvisit.spec import DEFAULT_SPEC, ReportSpec
@@ -37,6 +38,11 @@ from firstvisit.spec import DEFAULT_SPEC, ReportSpec
 DEFAULT_MONTH = "2027-01"
 DEFAULT_AS_OF = "2027-02-02T01:17:00Z"
 BACKFILL_MONTHS = ("2026-11", "2026-12", "2027-01", "2027-02")
+# Published months with the instants their documents were made.
+PUBLISHED = (("2026-11", "2026-12-02T01:17:00Z"), ("2026-12", "2026-12-20T00:00:00Z"),
+             ("2027-01", "2027-02-02T01:17:00Z"), ("2027-02", "2027-02-20T06:12:00Z"))
+# Client that requests a page every few minutes to watch the site; it holds about a tenth of all rows.
+UPTIME_MONITOR = "3071962254.1689301122"
 GATE_MONTHS = ("2026-11", "2026-12", "2027-01", "2027-02", "2027-03")
 
 
@@ -97,6 +103,13 @@ def gate_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     )
 
 
+def month_preflight(spark: SparkSession, data_dir: str, months: tuple[str, ...] = GATE_MONTHS,
+                    allow_partial: bool = False, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Whether each requested month can be published and, if not, the first reason why."""
+    events = read_events(spark, table(data_dir, "web_events")).where(month_filter(list(months)))
+    return gate_ops.preflight(events, gate_ops.months_frame(spark, list(months)), allow_partial, spec)
+
+
 # --- publishing -------------------------------------------------------------------
 
 
@@ -140,6 +153,27 @@ def scheduled_publish(spark: SparkSession, data_dir: str, as_of: str | datetime
     return publish_month(spark, data_dir, month, False, as_of, dataset, out, spec)
 
 
+def refresh_published_months(spark: SparkSession, data_dir: str, published: tuple[tuple[str, str], ...] = PUBLISHED,
+                             as_of: str | datetime = "2027-03-02T01:17:00Z", dataset: str = DEFAULT_DATASET,
+                             out: str | None = None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Publishes those months again whose shards arrived or were re-exported after their document was made.
+
+    ``published`` lists (month, instant its document was made); the latest
+    instant of a month counts. Other months are neither computed nor written.
+    Returns one row per republished month; a month without any shard keeps its
+    document and has none.
+    """
+    made = spark.createDataFrame([(check_month(m), parse_instant(t)) for m, t in published], "month string, made timestamp")
+    made = made.groupBy("month").agg(F.max("made").alias("made"))
+    arrivals = read_export_log(spark, table(data_dir, "export_log")).withColumn("month", shard_month("shard"))
+    changed = arrivals.join(F.broadcast(made), "month").where(F.col("exported_at") > F.col("made")).groupBy("month").agg(
+        F.count_distinct("shard").alias("changed_shards")).collect()  # one row per month
+    changes = spark.createDataFrame(changed, "month string, changed_shards bigint")
+    target = _target(spark, data_dir, out, "refresh")
+    documents = publish_months(spark, table(data_dir, "web_events"), [r["month"] for r in changed], target, True, as_of, dataset, spec)
+    return documents.join(changes, "month").select("month", "changed_shards", "days_available", "partial", "total_users")
+
+
 def run_month_requests(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF,
                        dataset: str = DEFAULT_DATASET, out: str | None = None,
                        spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -214,98 +248,93 @@ def run_summary(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
 
     start, end = month_bounds(month)
     events = scan_events(spark, table(data_dir, "web_events"), start, end)
-    month_key = F.lit(month).alias("month")
-    shards = events.groupBy(month_key).agg(
-        F.count_distinct("shard").alias("shards"), F.min("shard").alias("first_shard"), F.max("shard").alias("last_shard")
-    )
-    report = report_of(events, spec).groupBy(month_key).agg(
+    report = report_of(events, spec).agg(
         F.count(F.lit(1)).alias("report_rows"),
         F.count_if(F.col("level") == "detail").alias("detail_rows"),
         F.coalesce(F.max(F.when(F.col("level") == "total", F.col("users"))), F.lit(0)).alias("total_users"),
     )
-    files = events.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s")).distinct()
-    size = files.groupBy(month_key).agg(F.sum("s").alias("input_bytes"))
-    row = report.join(shards, "month", "left").join(size, "month", "left")
-    return row.select(
-        "month",
-        F.coalesce(F.col("shards"), F.lit(0)).cast("long").alias("shards"),
-        "first_shard",
-        "last_shard",
-        F.col("report_rows").cast("long").alias("report_rows"),
-        F.col("detail_rows").cast("long").alias("detail_rows"),
-        F.col("total_users").cast("long").alias("total_users"),
-        F.coalesce(F.col("input_bytes"), F.lit(0)).cast("long").alias("input_bytes"),
+    # One row per shard and file; the driver lists the same files to plan a scan.
+    file = F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
+    shards = events.select("shard", file.alias("file")).distinct().agg(
+        F.count_distinct("shard").alias("shards"), F.min("shard").alias("first_shard"), F.max("shard").alias("last_shard"),
+        F.aggregate(F.collect_set("file"), F.lit(0).cast("long"), lambda total, f: total + f["bytes"]).alias("input_bytes"),
+    )
+    return shards.join(report, how="inner").select(
+        F.lit(month).alias("month"), "shards", "first_shard", "last_shard", "report_rows", "detail_rows", "total_users",
+        "input_bytes",
     )
 
 
 # --- landing and validation of exports ---------------------------------------------
 
 
-def _write_by_shard(df: DataFrame, path: str) -> None:
-    """Writes rows partitioned by shard, replacing only the shards present, without a shuffle."""
-    (
-        df.sortWithinPartitions("shard")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shard")
-        .parquet(path)
-    )
-
-
 def load_event_shards(spark: SparkSession, data_dir: str, as_of: str | datetime = "2027-01-20T00:00:00Z",
                       out: str | None = None) -> DataFrame:
-    """Lands the export tables arrived by ``as_of`` into one dataset partitioned by shard.
+    """Lands the export tables arrived by ``as_of`` in an event table at ``out`` and lists its shards.
 
-    A manifest remembers each landed shard's export time: shards already
-    landed from the same export are skipped, re-exported ones are replaced
-    (dynamic partition overwrite), new ones are added. A re-exported shard that
-    has no rows any more keeps its old partition; the manifest lists it with no
-    rows, and readers of the dataset go by the manifest.
+    Shards already landed from the same export are skipped, re-exported ones
+    are replaced, new ones are added. All changes of a run take effect at once
+    (see ``sources.event_table``, which also reads the table).
     """
     out = (out or fresh_folder(spark, "landing")).rstrip("/")
-    events_dir, manifest_dir = f"{out}/events", f"{out}/_loaded"
-    cutoff = F.lit(parse_instant(as_of))
     arrived = (
         read_export_log(spark, table(data_dir, "export_log"))
-        .where(F.col("exported_at") <= cutoff)
+        .where(F.col("exported_at") <= F.lit(parse_instant(as_of)))
         .groupBy("shard")
         .agg(F.max("exported_at").alias("exported_at"), F.count(F.lit(1)).alias("exports"))
-    )
-    current = arrived.collect()
-    loaded = {}
-    if path_exists(spark, manifest_dir):
-        loaded = {r["shard"]: r["exported_at"] for r in spark.read.parquet(manifest_dir).collect()}
-    todo = sorted(r["shard"] for r in current if loaded.get(r["shard"]) is None or loaded[r["shard"]] < r["exported_at"])
-    emptied = set()
-    if path_exists(spark, manifest_dir):
-        emptied = {r["shard"] for r in spark.read.parquet(manifest_dir).where("empty").collect()}
+    ).collect()
+    landed = read_manifest(spark, out)
+    todo = {
+        r["shard"]: ShardEntry(r["shard"], None, -1, r["exported_at"], r["exports"]) for r in arrived
+        if r["shard"] not in landed or landed[r["shard"]].exported_at < r["exported_at"]
+    }
     if todo:
-        rows = read_events(spark, table(data_dir, "web_events")).where(F.col("shard").isin(todo))
-        filled = {r["shard"] for r in rows.select("shard").distinct().collect()}
-        emptied = (emptied | set(todo)) - filled
-        _write_by_shard(rows, events_dir)
-    manifest = spark.createDataFrame(
-        [(r["shard"], r["exported_at"], r["exports"], r["shard"] in emptied) for r in current],
-        "shard string, exported_at timestamp, exports bigint, empty boolean",
-    )
-    manifest.coalesce(1).write.mode("overwrite").parquet(manifest_dir)
-    landed = spark.read.parquet(manifest_dir)
-    if not path_exists(spark, events_dir):
-        return landed.select("shard", F.lit(0).cast("long").alias("rows"), "exported_at", "exports").where("false")
-    counts = spark.read.schema(EVENT_SCHEMA).parquet(events_dir).groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
-    return landed.join(counts, "shard", "left").select(
-        "shard",
-        F.when(F.col("empty"), F.lit(0)).otherwise(F.coalesce("rows", F.lit(0))).cast("long").alias("rows"),
-        "exported_at",
-        "exports",
+        rows = read_events(spark, table(data_dir, "web_events")).where(F.col("shard").isin(list(todo)))
+        landed = replace_shards(rows, out, todo)
+    return spark.createDataFrame(
+        [(e.shard, e.rows, e.exported_at, e.exports) for e in landed.values()],
+        "shard string, rows bigint, exported_at timestamp, exports bigint",
     )
 
 
-def quarantine_reason():
-    """Why a raw row cannot form a session: 'no_user', then 'no_session_id'; NULL when clean."""
+def remove_users(spark: SparkSession, data_dir: str, users: tuple[str, ...] = (UPTIME_MONITOR,),
+                 out: str | None = None) -> DataFrame:
+    """Removes users from the event table at ``out`` and reports what every shard lost.
+
+    Ids match exactly; rows without a user stay. If there is no table at
+    ``out`` yet, it is made from the exports without the users' rows. Later
+    runs rewrite only the shards where a listed user occurs. The rows written
+    are checked against the rows to keep before the table changes.
+    """
+    out = (out or fresh_folder(spark, "events")).rstrip("/")
+    stored = newest_version(spark, out) > 0
+    entries = read_manifest(spark, out)
+    events = read_event_table(spark, out) if stored else read_events(spark, table(data_dir, "web_events"))
+    listed = F.coalesce(F.col("user_pseudo_id").isin(list(users)), F.lit(False))
+    losses = events.groupBy("shard").agg(
+        F.count_if(listed).alias("removed_rows"),
+        F.count_if(~listed).alias("kept_rows"),
+        F.count_distinct(F.when(listed, F.col("user_pseudo_id"))).alias("removed_users"),
+    ).collect()  # one row per shard
+    changed = {
+        r["shard"]: entries.get(r["shard"], ShardEntry(r["shard"], None, 0))._replace(rows=r["kept_rows"])
+        for r in losses if r["removed_rows"] or not stored
+    }
+    if changed or not stored:
+        replace_shards(events.where(~listed & F.col("shard").isin(list(changed))), out, changed)
+    return spark.createDataFrame(losses, "shard string, removed_rows bigint, kept_rows bigint, removed_users bigint")
+
+
+def quarantine_reason(spec: ReportSpec = DEFAULT_SPEC):
+    """Why a raw row cannot form a session; NULL when clean.
+
+    The first that applies of 'no_user', 'no_session_id' and
+    'repeated_parameter', with which flattening would stop.
+    """
     return (
         F.when(F.col("user_pseudo_id").isNull(), F.lit("no_user"))
-        .when(~has_int_param("event_params", "ga_session_id"), F.lit("no_session_id"))
+        .when(~has_int_param("event_params", spec.session_id_key), F.lit("no_session_id"))
+        .when(repeats_parameter("event_params", spec), F.lit("repeated_parameter"))
     )
 
 
@@ -368,6 +397,21 @@ SELECT m.month, count(inv.shard)::BIGINT AS days_available, min(inv.shard) AS fi
     THEN 'fail' ELSE 'pass' END AS verdict
 FROM m LEFT JOIN inv USING (month) GROUP BY m.month"""
 
+# The first reason against each month, from its newest shard and its rows that repeat a parameter of the report.
+MONTH_PREFLIGHT_SQL = f"""WITH m AS (
+  SELECT month, strftime(last_day(strptime(month || '-01', '%Y-%m-%d')), '%Y%m%d') AS expected_last_shard
+  FROM (SELECT unnest({_GATE_MONTHS_LIST}) AS month)
+), e AS (
+  SELECT substr(shard, 1, 4) || '-' || substr(shard, 5, 2) AS month, max(shard) AS newest_shard,
+    count(*) FILTER (user_pseudo_id IS NOT NULL AND list_bool_or([
+      len(list_filter(event_params, lambda p: p.key = k)) > 1 FOR k IN ['ga_session_id', 'ga_session_number', 'page_location']])) AS n
+  FROM web_events GROUP BY 1
+)
+SELECT month, CASE WHEN newest_shard IS NULL THEN 'no_shards' WHEN newest_shard <> expected_last_shard THEN 'last_day_missing'
+    WHEN n > 0 THEN 'repeated_parameter' ELSE 'ok' END AS reason,
+  expected_last_shard, newest_shard, coalesce(n, 0)::BIGINT AS repeated_param_rows
+FROM m LEFT JOIN e USING (month)"""
+
 # Each request's month (default: the month before its date in UTC+9), validity and shard bounds.
 REPORT_PERIODS_SQL = """WITH r AS (
   SELECT request_id,

@@ -38,80 +38,92 @@ BLOCK = 1024
 # Powers of the transition matrix below this no longer change the sum.
 NEGLIGIBLE = 1e-13
 
-# Width of the start-time buckets that order a user's sessions (one hour):
-# session ids are whole seconds, so a bucket holds at most this many sessions
-# of one user.
+# Width of the buckets of start times that order a user's sessions: one hour.
 BUCKET_SECONDS = 3600
 
 
-def journey_steps(sessions: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Transition counts (from_state, to_state, steps) of users' session journeys.
+def numbered_journeys(sessions: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """``sessions`` with the number of their journey among the user's, from 0, and the session before in it.
 
-    ``sessions`` needs user_pseudo_id, ga_session_id, session_number, channel
-    and converted (boolean); (user, session id) is unique. Sessions are
-    ordered by session id (the start time in seconds).
+    ``sessions`` needs user_pseudo_id, ga_session_id, started (in
+    microseconds), channel and converted (boolean). A user's sessions are
+    ordered by ``started``, then session id; a converted one ends its journey.
+    Adds journey, previous_channel (NULL at a journey's start) and last (the
+    user's last session).
 
-    Neighbours are found without putting a user's whole history in one task:
-    sessions are ordered within (user, start bucket), which holds at most
-    ``bucket_seconds`` sessions because ids are whole seconds; only each
-    bucket's first and last session then meet in a per-user window, which has
-    one row per bucket the user was active in. The narrow session rows are
-    checkpointed, as both steps read them.
+    No user's whole history lies in one task: sessions are ordered within
+    (user, start bucket), and running totals over the buckets, one row each,
+    join their parts. The narrow session rows are checkpointed, as both steps
+    read them.
     """
     shared_root(sessions.sparkSession)
-    bucket = F.floor(F.col("ga_session_id") / F.lit(bucket_seconds)).cast("long")
-    local = Window.partitionBy("user_pseudo_id", "bucket").orderBy("ga_session_id", "session_number")
-    ordered = sessions.select(
-        "user_pseudo_id", "ga_session_id", "session_number", "channel", "converted", bucket.alias("bucket")
-    ).checkpoint().select(
+    order = ["started", "ga_session_id"]
+    bucket = F.floor(F.col("started") / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    narrow = sessions.select("user_pseudo_id", *order, "channel", "converted", bucket.alias("bucket")).checkpoint()
+    ended = F.col("converted").cast("long")
+    within = Window.partitionBy("user_pseudo_id", "bucket").orderBy(*order)
+    placed = narrow.select(
         "*",
-        F.lag("ga_session_id").over(local).alias("previous_session"),
-        F.lag("converted").over(local).alias("previous_converted"),
-        F.lead("ga_session_id").over(local).alias("next_session"),
-        F.lead("channel").over(local).alias("next_channel"),
-    )
-    edges = ordered.groupBy("user_pseudo_id", "bucket").agg(
-        F.min(F.struct("ga_session_id", "session_number", "channel")).alias("first"),
-        F.max(F.struct("ga_session_id", "session_number", "converted")).alias("last"),
+        F.coalesce(F.sum(ended).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("ended_before"),
+        F.lag(F.struct("channel", "converted")).over(within).alias("previous"),
     )
+    buckets = narrow.groupBy("user_pseudo_id", "bucket").agg(
+        F.sum(ended).alias("ended"), F.max(F.struct(*order, "channel", "converted")).alias("latest"))
     across = Window.partitionBy("user_pseudo_id").orderBy("bucket")
-    edges = edges.select(
-        "user_pseudo_id",
-        "bucket",
-        F.lag("last").over(across).alias("before"),
-        F.lead("first").over(across).alias("after"),
-    )
-    stitched = ordered.join(edges, ["user_pseudo_id", "bucket"]).select(
-        "channel",
-        "converted",
-        F.when(F.col("previous_session").isNotNull(), F.col("previous_converted"))
-        .otherwise(F.col("before.converted"))
-        .alias("previous_converted"),
-        (F.col("previous_session").isNotNull() | F.col("before").isNotNull()).alias("has_previous"),
-        F.when(F.col("next_session").isNotNull(), F.col("next_channel"))
-        .otherwise(F.col("after.channel"))
-        .alias("next_channel"),
-        (F.col("next_session").isNotNull() | F.col("after").isNotNull()).alias("has_next"),
-    )
-    opens_journey = ~F.col("has_previous") | F.coalesce(F.col("previous_converted"), F.lit(False))
-    to_state = (
-        F.when(F.coalesce(F.col("converted"), F.lit(False)), F.lit(CONVERSION))
-        .when(~F.col("has_next"), F.lit(NULL))
-        .otherwise(F.col("next_channel"))
+    buckets = buckets.select(
+        "user_pseudo_id", "bucket", F.col("latest.started").alias("latest_start"), F.col("latest.ga_session_id").alias("latest_id"),
+        F.coalesce(F.sum("ended").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("ended_earlier"),
+        F.lag(F.struct("latest.channel", "latest.converted")).over(across).alias("earlier"),
+        F.lead("bucket").over(across).isNull().alias("last_bucket"),
     )
-    steps = F.array_compact(
-        F.array(
-            F.when(opens_journey, F.struct(F.lit(START).alias("from_state"), F.col("channel").alias("to_state"))),
-            F.struct(F.col("channel").alias("from_state"), to_state.alias("to_state")),
-        )
+    previous = F.coalesce("previous", "earlier")
+    is_latest = (F.col("started") == F.col("latest_start")) & (F.col("ga_session_id") == F.col("latest_id"))
+    return placed.join(buckets, ["user_pseudo_id", "bucket"]).select(
+        "user_pseudo_id", *order, "channel", "converted",
+        (F.col("ended_before") + F.col("ended_earlier")).alias("journey"),
+        F.when(~previous["converted"], previous["channel"]).alias("previous_channel"),
+        (previous.isNull() | previous["converted"]).alias("first_in_journey"),
+        (F.col("last_bucket") & is_latest).alias("last"),
     )
+
+
+def journey_steps(journeys: DataFrame) -> DataFrame:
+    """Transition counts (from_state, to_state, steps) of numbered journeys."""
+    enter = F.struct(
+        F.when(F.col("first_in_journey"), F.lit(START)).otherwise(F.col("previous_channel")).alias("from_state"),
+        F.col("channel").alias("to_state"))
+    end = F.when(F.col("converted"), F.lit(CONVERSION)).when(F.col("last"), F.lit(NULL))
+    leave = F.when(end.isNotNull(), F.struct(F.col("channel").alias("from_state"), end.alias("to_state")))
     return (
-        stitched.select(F.explode(steps).alias("step"))
+        journeys.select(F.explode(F.array_compact(F.array(enter, leave))).alias("step"))
         .groupBy(F.col("step.from_state").alias("from_state"), F.col("step.to_state").alias("to_state"))
         .agg(F.count(F.lit(1)).alias("steps"))
     )
 
 
+def touch_credits(journeys: DataFrame, values: DataFrame) -> DataFrame:
+    """Per channel: converted journeys that begin and end with it, and their value.
+
+    ``values`` has the value of a session's purchases (user_pseudo_id,
+    ga_session_id, value), one row a session. A journey's first and last
+    channel come from least and greatest sessions, so a long journey is
+    combined before it is moved.
+    """
+    session = F.struct("started", "ga_session_id", "channel")
+    ends = journeys.groupBy("user_pseudo_id", "journey").agg(
+        F.min(session).alias("first"), F.max(session).alias("last"), F.bool_or("converted").alias("converted"))
+    ends = ends.where("converted").select(
+        "user_pseudo_id", F.col("last.ga_session_id").alias("ga_session_id"),
+        F.col("first.channel").alias("first"), F.col("last.channel").alias("last"))
+    paid = ends.join(values, ["user_pseudo_id", "ga_session_id"], "left").withColumn("value", F.coalesce("value", F.lit(0)))
+    touches = F.explode(F.array(F.struct(F.col("first").alias("channel"), F.lit(True).alias("opens")),
+                                F.struct(F.col("last").alias("channel"), F.lit(False).alias("opens"))))
+    return paid.select("value", touches.alias("touch")).groupBy(F.col("touch.channel").alias("channel")).agg(
+        F.count_if("touch.opens").alias("first_conversions"), F.count_if(~F.col("touch.opens")).alias("last_conversions"),
+        F.sum(F.when(F.col("touch.opens"), F.col("value")).otherwise(0)).alias("first_value"),
+        F.sum(F.when(~F.col("touch.opens"), F.col("value")).otherwise(0)).alias("last_value"))
+
+
 def expected_visits(steps: BlockMatrix) -> BlockMatrix:
     """Visits to each state (column) expected from each state (row) on, its own start included.
 

@@ -115,7 +115,7 @@ def top_users_by_rows(events: DataFrame, k: int) -> DataFrame:
     holds a large share of all rows costs one small state per task; the
     top-k itself is a distributed take-ordered, and only k rows are ranked.
     """
-    sid = param_value("event_params", "ga_session_id", "int_value")
+    sid = param_value("event_params", "ga_session_id", "int_value", on_duplicate="first")
     per_user = (
         events.where(F.col("user_pseudo_id").isNotNull())
         .select("user_pseudo_id", sid.alias("sid"))

@@ -28,6 +28,8 @@ def flatten_events(events: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFr
 
     Parameters come from the bag's typed slots; the traffic tuple comes from
     ``spec.traffic_field`` and is NULL wherever an enclosing struct is NULL.
+    A row with a user that repeats one of these parameters fails the job,
+    unless ``spec.on_duplicate`` is "first".
     With ``use_upstream_channel`` off the upstream label is always NULL.
     """
     traffic = f"session_traffic_source_last_click.{spec.traffic_field}"
@@ -36,14 +38,18 @@ def flatten_events(events: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFr
         if spec.use_upstream_channel
         else F.lit(None).cast("string")
     )
+
+    def param(key: str, slot: str):
+        return param_value("event_params", key, slot, spec.on_duplicate, F.col("user_pseudo_id").isNotNull())
+
     return events.select(
         "user_pseudo_id",
         "event_date",
         "event_timestamp",
         "event_name",
-        param_value("event_params", spec.session_id_key, "int_value").alias("ga_session_id"),
-        param_value("event_params", spec.session_number_key, "int_value").alias("ga_session_number"),
-        param_value("event_params", spec.page_location_key, "string_value").alias("page_location"),
+        param(spec.session_id_key, "int_value").alias("ga_session_id"),
+        param(spec.session_number_key, "int_value").alias("ga_session_number"),
+        param(spec.page_location_key, "string_value").alias("page_location"),
         F.col(f"{traffic}.source").alias("source"),
         F.col(f"{traffic}.medium").alias("medium"),
         upstream.alias("upstream_channel"),

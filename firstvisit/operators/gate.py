@@ -17,6 +17,7 @@ from firstvisit.functions.calendar import (
     previous_month_of,
     shard_month,
 )
+from firstvisit.functions.params import repeats_parameter
 from firstvisit.spec import DEFAULT_SPEC, ReportSpec
 
 
@@ -56,6 +57,27 @@ def shard_inventory(events: DataFrame, months: DataFrame) -> DataFrame:
     return shards.join(F.broadcast(months.select("month").distinct()), "month").select("month", "shard")
 
 
+def preflight(events: DataFrame, months: DataFrame, allow_partial: bool = False, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The first reason why each month can't be published: no shards, its last day missing, or a repeated parameter.
+
+    ``repeated_param_rows`` counts rows with a user that hold one of the
+    report's parameters more than once; the report would stop at them.
+    """
+    repeated = F.col("user_pseudo_id").isNotNull() & repeats_parameter("event_params", spec)
+    found = events.groupBy(shard_month("shard").alias("month")).agg(
+        F.max("shard").alias("newest_shard"), F.count_if(repeated).alias("repeated_param_rows"))
+    last = F.col("expected_last_shard")
+    reason = (
+        F.when(F.col("newest_shard").isNull(), "no_shards")
+        .when((F.col("newest_shard") != last) & F.lit(not allow_partial), "last_day_missing")
+        .when(F.col("repeated_param_rows") > 0, "repeated_parameter")
+        .otherwise("ok")
+    )
+    return months.withColumn("expected_last_shard", month_end_shard("month")).join(found, "month", "left").select(
+        "month", reason.alias("reason"), "expected_last_shard", "newest_shard",
+        F.coalesce("repeated_param_rows", F.lit(0)).alias("repeated_param_rows"))
+
+
 def month_completeness(inventory: DataFrame, months: DataFrame, allow_partial: bool = False) -> DataFrame:
     """Days present, first and last shard, missing days, partial flag and verdict per month.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstvisit.functions.channels import channel_rank
+from firstvisit.operators.ranking import with_positions
 from firstvisit.spec import DEFAULT_SPEC, LEVEL_BY_GROUPING_ID, ReportSpec
 
 REPORT_DIMS = ["session_date", "channel", "source_medium"]
@@ -88,18 +89,9 @@ def report_level(report: DataFrame, level: str) -> DataFrame:
 
 
 def order_report(report: DataFrame) -> DataFrame:
-    """Report rows with their 1-based published position: level as text, then dims, NULL first.
-
-    The report is already aggregated (bounded by days x channels x sources,
-    not by events), so the single-partition ranking window is small.
-    """
-    w = Window.orderBy(
-        F.col("level").asc_nulls_first(),
-        F.col("session_date").asc_nulls_first(),
-        F.col("channel").asc_nulls_first(),
-        F.col("source_medium").asc_nulls_first(),
-    )
-    return report.select(F.row_number().over(w).cast("int").alias("position"), *report.columns)
+    """Report rows with their 1-based published position: level as text, then dims, NULL first."""
+    ranked = with_positions(report, *(F.col(c).asc_nulls_first() for c in ["level", *REPORT_DIMS]))
+    return ranked.select("position", *report.columns)
 
 
 def ordered_channel_totals(report: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:

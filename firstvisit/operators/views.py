@@ -6,10 +6,12 @@ dashboard refresh costs nothing compared with the report itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstvisit.functions.channels import channel_rank
+from firstvisit.operators.ranking import with_positions
+from firstvisit.sources.documents import DETAIL_COLUMNS
 from firstvisit.spec import DEFAULT_SPEC, ReportSpec
 
 
@@ -85,20 +87,23 @@ def daily_channel_series(docs: DataFrame, channels: list[str]) -> DataFrame:
     )
 
 
-def numbered_detail(docs: DataFrame) -> DataFrame:
-    """The whole detail table with positions by users descending, then date, channel, source_medium."""
-    w = Window.partitionBy("month").orderBy(F.col("users").desc(), "date", "channel", "source_medium")
-    return detail_rows(docs).withColumn("position", F.row_number().over(w).cast("int")).select(
-        "month", "position", "date", "channel", "source_medium", "users"
-    )
+def busiest_first() -> list[Column]:
+    """Order of the detail table: by users descending, then date, channel, source_medium."""
+    return [F.col("users").desc(), F.col("date"), F.col("channel"), F.col("source_medium")]
+
+
+def numbered_detail(doc: DataFrame) -> DataFrame:
+    """A month's whole detail table with positions, busiest rows first."""
+    return with_positions(detail_rows(doc), *busiest_first()).select("month", "position", *DETAIL_COLUMNS)
 
 
-def page_of_detail(docs: DataFrame, page: int = 1, size: int = 500) -> DataFrame:
-    """One page of the detail table sorted by users descending, then date, channel, source_medium."""
+def page_of_detail(doc: DataFrame, page: int = 1, size: int = 500) -> DataFrame:
+    """One page of a month's detail table in the order of :func:`numbered_detail`; only its rows are numbered."""
     if page < 1 or size < 1:
         raise ValueError("page and size must be positive")
-    first, last = (page - 1) * size + 1, page * size
-    return numbered_detail(docs).where(F.col("position").between(first, last))
+    rows = detail_rows(doc).orderBy(*busiest_first()).offset((page - 1) * size).limit(size)
+    place = F.row_number().over(Window.partitionBy("month").orderBy(*busiest_first()))
+    return rows.select("month", (place + (page - 1) * size).cast("int").alias("position"), *DETAIL_COLUMNS)
 
 
 def filter_detail(docs: DataFrame, from_date: str | None, to_date: str | None, channels: list[str],

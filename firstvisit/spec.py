@@ -84,6 +84,8 @@ class ReportSpec:
     session_id_key: str = "ga_session_id"
     session_number_key: str = "ga_session_number"
     page_location_key: str = "page_location"
+    # What to do when one of these parameters occurs twice in an event: "raise", or take the "first".
+    on_duplicate: str = "raise"
     page_view_event: str = "page_view"
     # Event that counts as a conversion in channel attribution.
     conversion_event: str = "purchase"
@@ -101,6 +103,11 @@ class ReportSpec:
     traffic_field: str = "cross_channel_campaign"
     use_upstream_channel: bool = True
 
+    @property
+    def parameter_keys(self) -> tuple[str, str, str]:
+        """The event parameters that the report reads."""
+        return self.session_id_key, self.session_number_key, self.page_location_key
+
 
 DEFAULT_SPEC = ReportSpec()
 

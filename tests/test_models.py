@@ -84,9 +84,24 @@ SESSIONS = [
 ]
 
 
+def _steps(sessions, bucket_seconds=attribution.BUCKET_SECONDS):
+    started = sessions.withColumn("started", F.col("ga_session_id") * 1_000_000)
+    return attribution.journey_steps(attribution.numbered_journeys(started, bucket_seconds))
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 25, 3600])
+def test_touches_match_brute_force(spark, bucket_seconds):
+    sessions = spark.createDataFrame(SESSIONS, SESSION_SCHEMA).withColumn("started", F.col("ga_session_id") * 1_000_000)
+    values = spark.createDataFrame([("u1", 200, 10), ("u1", 100, 5), ("u2", 100, 3), ("u5", 30, None)],
+                                   "user_pseudo_id string, ga_session_id long, value long")
+    got = attribution.touch_credits(attribution.numbered_journeys(sessions, bucket_seconds), values).collect()
+    # u1: search to banner, 10; u2: direct twice, 3 and nothing; u4: search; u5: banner to search.
+    assert {tuple(r) for r in got} == {("search", 2, 2, 10, 0), ("banner", 1, 1, 0, 10), ("direct", 2, 2, 3, 3)}
+
+
 def test_markov_matches_brute_force(spark):
     df = spark.createDataFrame(SESSIONS, SESSION_SCHEMA)
-    result = {r.channel: r for r in attribution.removal_effects(attribution.journey_steps(df)).collect()}
+    result = {r.channel: r for r in attribution.removal_effects(_steps(df)).collect()}
     journeys = _journeys(SESSIONS)
     base = _conversion_probability(journeys)
     total = sum(1 for _, converted in journeys if converted)
@@ -104,7 +119,7 @@ def test_markov_matches_brute_force(spark):
 def test_markov_steps_do_not_depend_on_buckets(spark, bucket_seconds):
     df = spark.createDataFrame(SESSIONS, SESSION_SCHEMA)
     got = {(r.from_state, r.to_state): r.steps
-           for r in attribution.journey_steps(df, bucket_seconds).collect()}
+           for r in _steps(df, bucket_seconds).collect()}
     expected = {}
     for path, converted in _journeys(SESSIONS):
         states = [attribution.START] + path + [attribution.CONVERSION if converted else attribution.NULL]
@@ -115,14 +130,13 @@ def test_markov_steps_do_not_depend_on_buckets(spark, bucket_seconds):
 
 def test_markov_buckets_agree_on_sample_sessions(spark, sf001):
     sessions = modeling.channel_journeys(spark, sf001)
-    hourly = {tuple(r[:2]): r.steps for r in attribution.journey_steps(sessions).collect()}
-    whole = {tuple(r[:2]): r.steps for r in attribution.journey_steps(sessions, 1 << 40).collect()}
-    assert hourly == whole
+    whole = attribution.numbered_journeys(sessions, 1 << 40)
+    assert sorted(map(tuple, sessions.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
 
 
 def test_markov_without_conversions_credits_nothing(spark):
     rows = [("a", 1, 1, "x", False), ("a", 2, 2, "y", False)]
-    result = attribution.removal_effects(attribution.journey_steps(spark.createDataFrame(rows, SESSION_SCHEMA)))
+    result = attribution.removal_effects(_steps(spark.createDataFrame(rows, SESSION_SCHEMA)))
     assert {r.channel: r.attributed_conversions for r in result.collect()} == {"x": 0.0, "y": 0.0}
 
 
@@ -134,7 +148,7 @@ def test_markov_with_thousands_of_labels(spark):
         named_struct('ga_session_id', 1L, 'session_number', 1L, 'channel', own, 'converted', false),
         named_struct('ga_session_id', 2L, 'session_number', 2L, 'channel', 'shared', 'converted', converts))) s""").select(
         "user_pseudo_id", "s.*")
-    result = {r.channel: r for r in attribution.removal_effects(attribution.journey_steps(df)).collect()}
+    result = {r.channel: r for r in attribution.removal_effects(_steps(df)).collect()}
     assert len(result) == users + 1
     assert result["shared"].removal_effect == pytest.approx(1.0)
     assert result["label7"].removal_effect == pytest.approx(1 / users)
@@ -142,7 +156,7 @@ def test_markov_with_thousands_of_labels(spark):
 
 
 def test_markov_without_sessions_is_empty(spark):
-    steps = attribution.journey_steps(spark.createDataFrame([], SESSION_SCHEMA))
+    steps = _steps(spark.createDataFrame([], SESSION_SCHEMA))
     assert attribution.removal_effects(steps).count() == 0
 
 
@@ -153,6 +167,14 @@ def test_markov_job_credits_every_conversion(spark, sf001):
     assert all(0.0 <= r.removal_effect <= 1.0 for r in result)
 
 
+def test_first_and_last_touches_credit_every_conversion(spark, sf001):
+    rows = modeling.first_last_touch_attribution(spark, sf001).collect()
+    conversions = sum(r.first_conversions for r in rows)
+    assert conversions == sum(r.last_conversions for r in rows) > 0
+    assert sum(r.markov_conversions for r in rows) == pytest.approx(conversions)
+    assert sum(r.first_value for r in rows) == sum(r.last_value for r in rows) == pytest.approx(sum(r.markov_value for r in rows))
+
+
 # --- the label model --------------------------------------------------------------------------
 
 

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from firstvisit.jobs import analytics, publishing, report, views
+from firstvisit.jobs import acquisition, analytics, publishing, report, views
 
 from .helpers import as_rows
 
@@ -49,6 +49,12 @@ CASES = {
     "unassigned_traffic_pairs": (analytics.unassigned_traffic_pairs, analytics.UNASSIGNED_TRAFFIC_PAIRS_SQL),
     "excluded_landing_audit": (analytics.excluded_landing_audit, analytics.EXCLUDED_LANDING_AUDIT_SQL),
     "all_months_report": (analytics.all_months_report, analytics.ALL_MONTHS_REPORT_SQL),
+    "landing_page_conversion": (acquisition.landing_page_conversion, acquisition.LANDING_PAGE_CONVERSION_SQL),
+    "acquisition_cohort_value": (acquisition.acquisition_cohort_value, acquisition.ACQUISITION_COHORT_VALUE_SQL),
+    "channel_rule_coverage_by_month": (
+        acquisition.channel_rule_coverage_by_month, acquisition.CHANNEL_RULE_COVERAGE_BY_MONTH_SQL),
+    "channel_rule_preview": (acquisition.channel_rule_preview, acquisition.CHANNEL_RULE_PREVIEW_SQL),
+    "month_preflight": (publishing.month_preflight, publishing.MONTH_PREFLIGHT_SQL),
     "channel_share_by_month": (analytics.channel_share_by_month, analytics.CHANNEL_SHARE_BY_MONTH_SQL),
 }
 
