@@ -123,3 +123,13 @@ def test_sessionize_matches_window_first_last(spark):
     last = flat.orderBy(F.col("event_timestamp").desc()).first()
     assert s.landing_url == views.page_location
     assert s.source == last.source
+
+
+def test_five_levels_of_built_sessions(spark):
+    rows = [("a", "d1", "x", "s"), ("a", "d1", "x", "t"), ("a", "d2", "y", "s"), ("b", "d1", "x", "s"), ("b", "d1", "x", "s")]
+    frame = spark.createDataFrame(rows, "user_pseudo_id string, session_date string, channel string, source_medium string")
+    assert {tuple(r) for r in users_by_levels(frame).collect()} == {
+        ("detail", "d1", "x", "s", 2), ("detail", "d1", "x", "t", 1), ("detail", "d2", "y", "s", 1),
+        ("date_channel", "d1", "x", None, 2), ("date_channel", "d2", "y", None, 1),
+        ("date", "d1", None, None, 2), ("date", "d2", None, None, 1),
+        ("channel", None, "x", None, 2), ("channel", None, "y", None, 1), ("total", None, None, None, 2)}
