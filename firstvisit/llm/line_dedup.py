@@ -2,9 +2,9 @@
 
 Two lines match when their sets of words have a Jaccard similarity of at
 least ``SIMILARITY``. Words are ordered by rarity; two matching lines must then
-share one of the first few words of each, so only lines with a rare word in
-common are compared, and only where their lengths, the words' positions and a
-128-bit parity of their words still allow a match.
+share one of the first few words of each, so only lines with such a rare word in
+common are compared, and only where their lengths and the word's positions still
+allow a match. The words of two lines are looked up again only to confirm a pair.
 """
 
 from __future__ import annotations
@@ -15,28 +15,40 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstvisit.llm.tables import ROW, numbered, written
+from firstvisit.llm.tables import free_name, keyed, written
 
 SIMILARITY = 0.8
 
 # Word frequencies are kept for 2**GROUP_BITS groups of words, as one byte each.
-GROUP_BITS = 16
+GROUP_BITS = 18
 
+# Lines with a word of at least this frequency among their rarest are compared with the word's first line before all others.
+COMMON = 1 << 12
 
-def _word_hashes(line: str) -> Column:
-    words = F.split(F.lower(F.col(line)), "[ \t\r\f\x0b]+")
-    return F.sort_array(F.array_distinct(F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))))
+_SPACES = "[ \t\r\f\x0b]+"
+_WORD = "[^ \t\r\f\x0b]"
+_LINE = ["row", "number"]
+
+
+def _words(line: str) -> Column:
+    return F.array_remove(F.split(F.lower(F.col(line)), _SPACES), "")
+
+
+def _level(count: int) -> int:
+    """A printable code for a frequency, greater for greater ones."""
+    return 32 + round(2 * math.log2(count + 1))
 
 
 def _rarity(lines: DataFrame) -> Callable[[Column], Column]:
-    """Gives each word a number that is smaller for rarer words and differs between words."""
+    """Gives each word's hash a number that is smaller for rarer words and differs between words."""
 
     def group(word: Column) -> Column:
         return F.shiftrightunsigned(word, 64 - GROUP_BITS)
 
     # At most 2**GROUP_BITS frequencies, whatever the corpus.
-    counts = dict(lines.select(F.explode("words").alias("word")).groupBy(group(F.col("word")).alias("group")).count().collect())
-    table = F.lit(bytes(32 + round(2 * math.log2(counts.get(g, 0) + 1)) for g in range(1 << GROUP_BITS)))
+    words = lines.select(F.explode(F.split(F.lower("line"), _SPACES)).alias("word"))
+    counts = dict(words.groupBy(group(F.xxhash64("word")).alias("group")).count().collect())
+    table = F.lit(bytes(_level(counts.get(g, 0)) for g in range(1 << GROUP_BITS)))
 
     def order(word: Column) -> Column:
         rarity = F.ascii(F.substr(table, (group(word) + 1).cast("int"), F.lit(1)).cast("string"))
@@ -45,88 +57,99 @@ def _rarity(lines: DataFrame) -> Callable[[Column], Column]:
     return order
 
 
-def _parity(half: int) -> Column:
-    """Half of a 128-bit parity: each word flips one bit, so two sets differ in at least as many words as bits."""
-    return F.expr(f"""aggregate(words, 0L, (bits, word) ->
-        bits ^ shiftleft((shiftright(word, 6) & 1L) ^ {half}L, cast(word & 63L as int)))""")
+def _distinct_lines(docs: DataFrame, similarity: float) -> DataFrame:
+    """(row, number, n, parity, rarest): where each distinct line with words stands first, how many words it has and the rarest.
 
+    In ``parity`` each word flips one of 64 bits, so two sets differ in at least as many words as bits.
+    """
+    lines = docs.select("row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = lines.where(F.col("line").rlike(_WORD))
+    hashes = F.transform(F.transform(_words("line"), lambda word: F.xxhash64(word)), _rarity(lines))
+    lines = lines.select(F.xxhash64("line").alias("content"), F.struct(*_LINE).alias("at"), F.sort_array(F.array_distinct(hashes)).alias("words"))
+    n = F.size("words")
+    parity = F.expr("aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, cast(word & 63L as int)))")
+    rarest = F.slice("words", F.lit(1), n - F.ceil(n * similarity).cast("int") + 1)
+    lines = lines.select("content", "at", F.struct(n.alias("n"), parity.alias("parity"), rarest.alias("rarest")).alias("line"))
+    first = lines.groupBy("content").agg(F.min("at").alias("at"), F.first("line").alias("line"))
+    return first.select("at.*", "line.*")
 
-def _may_match(a: str, b: str, similarity: float) -> Column:
-    """Whether two lines that share a rare word can still be similar enough."""
-    n_a, n_b, place_a, place_b = (F.col(name) for name in (f"{a}.n", f"{b}.n", f"{a}.place", f"{b}.place"))
-    # From the shared word on, at most as many words can be shared as follow in the shorter rest.
-    possible = F.least(n_a - place_a, n_b - place_b) + F.least(place_a, place_b)
-    differing = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("even", "odd"))
-    return ((F.least(n_a, n_b) >= F.greatest(n_a, n_b) * similarity)
-            & (possible * (1 + similarity) >= (n_a + n_b) * similarity)
-            & (differing * (1 + similarity) <= (n_a + n_b) * (1 - similarity) + 1e-6))
 
+def _rare_words(lines: DataFrame) -> DataFrame:
+    return lines.select(*_LINE, "n", "parity", F.posexplode("rarest").alias("place", "word"))
 
-def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """(content) of the later lines of those pairs that are similar enough.
 
-    Both tables here are written, so that Spark knows their sizes; only lines in
-    some pair have their words moved.
-    """
-    pairs = written(pairs.distinct(), "line_pairs")
-    paired = pairs.select(F.col("later").alias("content")).unionAll(pairs.select("earlier")).distinct()
-    words = written(lines.select("content", "words").join(paired, "content", "left_semi"), "paired_lines")
-    later, earlier = (words.select(F.col("content").alias(name), F.col("words").alias(f"{name}_words")) for name in ("later", "earlier"))
-    shared = F.size(F.array_intersect("later_words", "earlier_words"))
-    return (pairs.join(later, "later").join(earlier, "earlier")
-            .where(shared >= (F.size("later_words") + F.size("earlier_words") - shared) * similarity)
-            .select(F.col("later").alias("content")).distinct())
-
-
-def _near_repeats(lines: DataFrame, similarity: float) -> DataFrame:
-    """(content) of distinct lines that match an earlier one.
-
-    Most repeats match the earliest line with one of their rare words. Only
-    lines that do not are compared with all others, so many variants of one
-    line are not compared among themselves.
-    """
-    similarity -= 1e-9  # so that rounding loses no pair at exactly this similarity
-    n = F.col("n")
-    rarest = F.slice("words", F.lit(1), n - F.ceil(n * similarity).cast("int") + 1)
-    rare = lines.select("content", "first", "n", "even", "odd", F.posexplode(rarest).alias("place", "word"))
-    pair = F.col("a.content").alias("later"), F.col("b.content").alias("earlier")
-    earlier = (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & _may_match("a", "b", similarity)
-    earliest = rare.groupBy("word").agg(F.min(F.struct("first", "content", "n", "even", "odd", "place")).alias("line")).select("word", "line.*")
-    found = written(_confirmed(rare.alias("a").join(earliest.alias("b"), earlier).select(*pair), lines, similarity), "line_repeats")
-    others = rare.join(found, "content", "left_anti")
-    return found.unionAll(_confirmed(others.alias("a").join(rare.alias("b"), earlier).select(*pair), lines, similarity))
+def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
+    """(row, number, earlier): lines that share a rare word with an earlier line and can still be similar enough to it."""
+    before = F.struct("b.row", "b.number") < F.struct("a.row", "a.number")
+    # A line already known to repeat another has a negative length: it needs no partner, but can be one.
+    n_a, n_b = F.col("a.n"), F.abs("b.n")
+    # If this is the first word that the two share, they share at most as many as follow in the shorter rest.
+    shared = F.least(n_a - F.col("a.place"), n_b - F.col("b.place"))
+    differing = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    similar = (n_a > 0) & (shared * (1 + similarity) >= (n_a + n_b) * similarity) & (differing * (1 + similarity) <= (n_a + n_b) * (1 - similarity))
+    pairs = later.alias("a").join(earlier.alias("b"), "word").where(before & similar)
+    return pairs.select("a.row", "a.number", F.struct("b.row", "b.number").alias("earlier"))
 
 
-def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(row, numbers): the lines of each document, counted from 0, that match an earlier line.
+def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """(row, number) of the lines of ``pairs`` (row, number, earlier) that are similar enough to the earlier one."""
+    paired = written(pairs.select(*_LINE).unionAll(pairs.select("earlier.*")).distinct(), "paired_lines")
+    lines = docs.join(paired.select("row").distinct(), "row", "left_semi").select("row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = written(lines.join(paired, _LINE, "left_semi").select(F.struct(*_LINE).alias("at"), "line"), "paired_texts")
+    # The texts are moved, as they take less room than lists of their words.
+    later, earlier = (lines.select(F.col("at").alias(name), F.col("line").alias(f"{name}_line")) for name in ("later", "earlier"))
+    compared = pairs.select(F.struct(*_LINE).alias("later"), "earlier").join(later, "later").join(earlier, "earlier")
+    words = [F.array_distinct(_words(line)) for line in ("later_line", "earlier_line")]
+    compared = compared.select("later", F.size(F.array_intersect(*words)).alias("shared"), (F.size(words[0]) + F.size(words[1])).alias("n"))
+    return compared.where(F.col("shared") * (1 + similarity) >= F.col("n") * similarity).select("later.*").distinct()
 
-    ``docs`` has ``doc_id``, ``text`` and a ``row`` that names the document.
-    Earlier means a smaller doc_id, then a smaller line number, then a smaller row. Lines without
-    words match nothing.
-    """
-    lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.select(F.struct("doc_id", "number", "row").alias("at"), _word_hashes("line").alias("words"))
-    lines = written(lines.select("at", "words", F.xxhash64("words").alias("content")), "lines").where("size(words) > 0")
-    distinct = lines.groupBy("content").agg(F.min("at").alias("first"), F.first("words").alias("words"))
-    distinct = distinct.select("content", "first", F.sort_array(F.transform("words", _rarity(lines))).alias("words"))
-    distinct = written(distinct.select(
-        "content", "first", "words", F.size("words").alias("n"), _parity(0).alias("odd"), _parity(1).alias("even")), "distinct_lines")
-    near = _near_repeats(distinct, similarity).withColumn("near", F.lit(True))
-    repeats = lines.select("content", "at").join(distinct.select("content", "first").join(near, "content", "left"), "content")
-    repeats = repeats.where((F.col("at") > F.col("first")) | F.col("near"))
-    return repeats.groupBy(F.col("at.row").alias("row")).agg(F.collect_set("at.number").alias("numbers"))
+
+def _near_repeats(lines: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """(row, number) of the distinct lines that match an earlier one."""
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return written(_confirmed(pairs, docs, similarity), "near_repeats")
+
+    def first_of(pairs: DataFrame) -> DataFrame:
+        return written(pairs.groupBy(*_LINE).agg(F.min("earlier").alias("earlier")), "line_pairs")
+
+    # Many variants of one line match its first appearance, and then need no comparison among themselves.
+    common = _rare_words(lines).where(F.col("word") >= _level(COMMON) << 56)
+    heads = common.groupBy("word").agg(F.min(F.struct(*_LINE, "n", "parity", "place")).alias("line")).select("word", "line.*")
+    known = confirmed(first_of(_candidates(common, heads, similarity)))
+
+    marked = lines.join(known.withColumn("known", F.lit(True)), _LINE, "left")
+    rare = _rare_words(marked.withColumn("n", F.when(F.col("known"), -F.col("n")).otherwise(F.col("n"))))
+    pairs = first_of(_candidates(rare, rare, similarity))
+    found = confirmed(pairs)
+
+    # Lines that don't match their first candidate are compared with all.
+    open_lines = written(lines.join(pairs.join(found, _LINE, "left_anti"), _LINE, "left_semi"), "open_lines")
+    others = _rare_words(lines).join(_rare_words(open_lines).select("word").distinct(), "word", "left_semi")
+    rest = confirmed(written(_candidates(_rare_words(open_lines), others, similarity).distinct(), "line_pairs"))
+    return known.unionAll(found).unionAll(rest)
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without lines that match an earlier line of any document; other columns stay as they are.
 
-    A null text stays null; a text whose lines all go becomes empty. Of rows
-    with the same doc_id and text, one keeps its lines. An empty table gives no
-    rows.
+    Earlier means a smaller doc_id (a missing one comes first), then a smaller
+    line number. Lines without words match nothing and stay. A null text stays
+    null; a text whose lines all go becomes empty. Of rows with the same doc_id
+    and text, one keeps its lines. An empty table gives no rows. A task holds a
+    text and its words' hashes, about ten times the longest text.
     """
-    keyed = numbered(docs)
-    found = repeated_lines(keyed.select("doc_id", "text", F.col(ROW).alias("row")), similarity)
-    found = found.select(F.col("row").alias(ROW), F.col("numbers").alias("_numbers"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_numbers", i)), "\n")
-    text = F.when(F.col("_numbers").isNull(), F.col("text")).otherwise(kept)
-    return keyed.join(found, ROW, "left").withColumn("text", text).select(*docs.columns)
+    table, key = keyed(docs)
+    texts = table.select(F.col(key).alias("row"), F.col("text").cast("string").alias("text"))
+    similarity -= 1e-9  # so that rounding loses no pair at exactly this similarity
+    lines = written(_distinct_lines(texts, similarity), "distinct_lines")
+    kept = lines.join(_near_repeats(lines, texts, similarity), _LINE, "left_anti")
+    numbers = kept.groupBy("row").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+    # For every line up to the last kept one, whether it is kept.
+    gap = lambda number, i: number - F.when(i == 0, -1).otherwise(F.get("numbers", i - 1)) - 1
+    flags = F.flatten(F.transform("numbers", lambda number, i: F.concat(F.array_repeat(F.lit(False), gap(number, i)), F.array(F.lit(True)))))
+    keep = free_name(table, "keep")
+    kept = written(numbers.select(F.col("row").alias(key), flags.alias(keep)), "kept_lines")
+    stays = lambda line, i: F.coalesce(F.get(F.col(keep), i), F.lit(False)) | ~line.rlike(_WORD)
+    text = F.array_join(F.filter(F.split("text", "\n"), stays), "\n")
+    return table.join(kept, key, "left").withColumn("text", text).select(*docs.columns)

@@ -100,6 +100,29 @@ def test_lines_equal_brute_force(spark):
     assert {r[0]: r[1] for r in got.collect()} == expected
 
 
+def test_columns_named_like_row_numbers_change_nothing(spark):
+    rows = [(i, f"only line of number {i}", 7, None, "k") for i in range(5)] + [(None, "only line of number 3", 7, None, "k"), (2, "another\n\n", 7, None, "k")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Row_Number int, _numbers array<int>, keep string")
+    got = drop_repeated_lines(docs)
+    assert got.columns == docs.columns
+    # The row without an id comes first; one with a repeated id has a line of its own.
+    texts = ["only line of number 3", "", "another\n\n", *(f"only line of number {i}" for i in (0, 1, 2, 4))]
+    assert sorted(r.text for r in got.collect()) == sorted(texts)
+    assert {tuple(r)[2:] for r in got.collect()} == {(7, None, "k")}
+
+
+def test_variants_of_common_words(spark, monkeypatch):
+    monkeypatch.setattr("firstvisit.llm.line_dedup.COMMON", 4)
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.sample([f"w{k}" for k in range(14)], 12)), "clash", 1) for i in range(60)]
+    earlier, expected = [], {}
+    for number, text, *_ in rows:
+        found = set(text.split())
+        expected[number] = "" if any(5 * len(found & e) >= 4 * len(found | e) for e in earlier) else text
+        earlier.append(found)
+    assert {r[0]: r[1] for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
+
+
 @pytest.mark.parametrize("words, more", [(28, 7), (56, 14), (92, 23), (28, 8)])
 def test_lines_at_the_exact_similarity_match(spark, words, more):
     line = " ".join(f"w{i}" for i in range(words))
