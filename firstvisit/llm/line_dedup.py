@@ -20,18 +20,22 @@ from firstvisit.llm.tables import free_name, keyed, written
 SIMILARITY = 0.8
 
 # Word frequencies are kept for 2**GROUP_BITS groups of words, as one byte each.
-GROUP_BITS = 18
+GROUP_BITS = 16
 
 # Lines with a word of at least this frequency among their rarest are compared with the word's first line before all others.
 COMMON = 1 << 12
 
+# Lines of at most so many words have their parity in 64 bits, longer ones in 128.
+FOLDED_WORDS = 64
+
 _SPACES = "[ \t\r\f\x0b]+"
 _WORD = "[^ \t\r\f\x0b]"
 _LINE = ["row", "number"]
 
 
 def _words(line: str) -> Column:
-    return F.array_remove(F.split(F.lower(F.col(line)), _SPACES), "")
+    """The words of a line that has any."""
+    return F.split(F.btrim(F.lower(F.col(line)), F.lit(" \t\r\f\x0b")), _SPACES)
 
 
 def _level(count: int) -> int:
@@ -58,24 +62,28 @@ def _rarity(lines: DataFrame) -> Callable[[Column], Column]:
 
 
 def _distinct_lines(docs: DataFrame, similarity: float) -> DataFrame:
-    """(row, number, n, parity, rarest): where each distinct line with words stands first, how many words it has and the rarest.
+    """(row, number, n, low, high, rarest): where each distinct line stands first, its number of words and the rarest.
 
-    In ``parity`` each word flips one of 64 bits, so two sets differ in at least as many words as bits.
+    Each word flips one of 128 bits in ``low`` and ``high``, so two sets differ in at least as many words as
+    bits. For short lines the two halves are folded into ``low``, which saves room.
     """
     lines = docs.select("row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.where(F.col("line").rlike(_WORD))
     hashes = F.transform(F.transform(_words("line"), lambda word: F.xxhash64(word)), _rarity(lines))
     lines = lines.select(F.xxhash64("line").alias("content"), F.struct(*_LINE).alias("at"), F.sort_array(F.array_distinct(hashes)).alias("words"))
     n = F.size("words")
-    parity = F.expr("aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, cast(word & 63L as int)))")
+    low, high = (F.expr(f"""aggregate(words, 0L, (bits, word) ->
+        bits ^ shiftleft((shiftright(word, 6) & 1L) ^ {half}L, cast(word & 63L as int)))""") for half in (0, 1))
     rarest = F.slice("words", F.lit(1), n - F.ceil(n * similarity).cast("int") + 1)
-    lines = lines.select("content", "at", F.struct(n.alias("n"), parity.alias("parity"), rarest.alias("rarest")).alias("line"))
-    first = lines.groupBy("content").agg(F.min("at").alias("at"), F.first("line").alias("line"))
-    return first.select("at.*", "line.*")
+    lines = lines.select("content", "at", F.struct(n.alias("n"), low.alias("low"), high.alias("high"), rarest.alias("rarest")).alias("line"))
+    first = lines.groupBy("content").agg(F.min("at").alias("at"), F.first("line").alias("line")).select("at.*", "line.*")
+    folded = F.col("n") <= FOLDED_WORDS
+    return first.withColumns({"low": F.when(folded, F.col("low").bitwiseXOR(F.col("high"))).otherwise(F.col("low")),
+                              "high": F.when(folded, 0).otherwise(F.col("high"))})
 
 
 def _rare_words(lines: DataFrame) -> DataFrame:
-    return lines.select(*_LINE, "n", "parity", F.posexplode("rarest").alias("place", "word"))
+    return lines.select(*_LINE, "n", "low", "high", F.posexplode("rarest").alias("place", "word"))
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
@@ -85,7 +93,8 @@ def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> Data
     n_a, n_b = F.col("a.n"), F.abs("b.n")
     # If this is the first word that the two share, they share at most as many as follow in the shorter rest.
     shared = F.least(n_a - F.col("a.place"), n_b - F.col("b.place"))
-    differing = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    low, high = (F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}")) for half in ("low", "high"))
+    differing = F.when((F.col("a.high") == 0) | (F.col("b.high") == 0), F.bit_count(low.bitwiseXOR(high))).otherwise(F.bit_count(low) + F.bit_count(high))
     similar = (n_a > 0) & (shared * (1 + similarity) >= (n_a + n_b) * similarity) & (differing * (1 + similarity) <= (n_a + n_b) * (1 - similarity))
     pairs = later.alias("a").join(earlier.alias("b"), "word").where(before & similar)
     return pairs.select("a.row", "a.number", F.struct("b.row", "b.number").alias("earlier"))
@@ -98,6 +107,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFram
     lines = written(lines.join(paired, _LINE, "left_semi").select(F.struct(*_LINE).alias("at"), "line"), "paired_texts")
     # The texts are moved, as they take less room than lists of their words.
     later, earlier = (lines.select(F.col("at").alias(name), F.col("line").alias(f"{name}_line")) for name in ("later", "earlier"))
+    earlier = earlier.join(pairs.select("earlier").distinct(), "earlier", "left_semi")
     compared = pairs.select(F.struct(*_LINE).alias("later"), "earlier").join(later, "later").join(earlier, "earlier")
     words = [F.array_distinct(_words(line)) for line in ("later_line", "earlier_line")]
     compared = compared.select("later", F.size(F.array_intersect(*words)).alias("shared"), (F.size(words[0]) + F.size(words[1])).alias("n"))
@@ -108,14 +118,14 @@ def _near_repeats(lines: DataFrame, docs: DataFrame, similarity: float) -> DataF
     """(row, number) of the distinct lines that match an earlier one."""
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        return written(_confirmed(pairs, docs, similarity), "near_repeats")
+        return pairs.select(*_LINE) if pairs.isEmpty() else written(_confirmed(pairs, docs, similarity), "near_repeats")
 
     def first_of(pairs: DataFrame) -> DataFrame:
         return written(pairs.groupBy(*_LINE).agg(F.min("earlier").alias("earlier")), "line_pairs")
 
     # Many variants of one line match its first appearance, and then need no comparison among themselves.
     common = _rare_words(lines).where(F.col("word") >= _level(COMMON) << 56)
-    heads = common.groupBy("word").agg(F.min(F.struct(*_LINE, "n", "parity", "place")).alias("line")).select("word", "line.*")
+    heads = common.groupBy("word").agg(F.min(F.struct(*_LINE, "n", "low", "high", "place")).alias("line")).select("word", "line.*")
     known = confirmed(first_of(_candidates(common, heads, similarity)))
 
     marked = lines.join(known.withColumn("known", F.lit(True)), _LINE, "left")
