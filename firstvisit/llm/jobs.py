@@ -80,8 +80,12 @@ def target_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes that occur more than once."""
-    return remove_repeats(_table(spark, sf_dir, "documents")).drop("kept")
+    """What is left of every document without passages of 400 bytes that occur more than once.
+
+    ``text`` is the remaining text; a character of which only some bytes were removed is replaced by U+FFFD.
+    """
+    left = F.make_valid_utf8(F.col("kept").cast("string"))
+    return remove_repeats(_table(spark, sf_dir, "documents")).withColumn("text", left).drop("kept")
 
 
 def stated_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from firstvisit.llm.rolling import text_chunks
 from firstvisit.llm.tokens import text_encoder, tokenizer_json, with_end_tokens
 
-BLOCK = 4096
-SEGMENT_TOKENS = 1 << 22
+BLOCK = 1024
+SEGMENT_TOKENS = 1 << 21
+MAX_COUNTED_ID = 1 << 22
 
 SEGMENTS = (
     "part int, first_token long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
@@ -40,34 +41,38 @@ _SEGMENT_ARROW = pa.schema([
     ("checksums", pa.list_(pa.int64())),
 ])
 
-_BITS = 20  # of the probability scale
-_SCALE = 1 << _BITS
-_SLOTS = 1 << 10  # remembered contexts of each order in a block
+_BITS = 20  # of the probability scale, or as many as give every id a sixteen-fold least frequency
+_SLOTS = 1 << 9  # remembered contexts of each order in a block
 # Share of the scale for a prediction that was right this often in a row, for the longer and the shorter context.
 # Together they leave a sixteenth, so an id of the least frequency, 16, keeps a whole step of the scale.
-_LONG = np.array([0.02, 0.45, 0.7, 0.8, 0.83, 0.84, 0.85, 0.86]) * _SCALE
-_SHORT = np.array([0.004, 0.02, 0.03, 0.04, 0.05, 0.06, 0.07, 0.07]) * _SCALE
-_SHARES = np.stack([_LONG, _SHORT]).astype(np.uint64)
+_LONG = [0.02, 0.45, 0.7, 0.8, 0.83, 0.84, 0.85, 0.86]
+_SHORT = [0.004, 0.02, 0.03, 0.04, 0.05, 0.06, 0.07, 0.07]
 _NEXT = np.array([1, 2, 3, 4, 5, 6, 7, 7], dtype=np.uint32)
 _U = np.uint64
 
 
 class _Frequencies:
-    """The order-0 model of a segment: frequencies of the used ids, scaled to ``_SCALE``, each at least 16."""
+    """The order-0 model of a segment: frequencies of the used ids, scaled to a sum of ``2**bits``, each at least 16."""
 
     def __init__(self, ids: np.ndarray, scaled: np.ndarray):
         self.ids, self.scaled = ids, scaled
         self.below = np.zeros(len(ids) + 1, dtype=np.uint64)
         np.cumsum(scaled, out=self.below[1:])
-        self.slot = np.repeat(np.arange(len(ids), dtype=np.uint16), scaled)
+        self.bits = int(self.below[-1]).bit_length() - 1
+        self.shares = (np.array([_LONG, _SHORT]) * (1 << self.bits)).astype(np.uint64)
 
     @classmethod
     def count(cls, tokens: np.ndarray) -> tuple[_Frequencies, np.ndarray]:
         """The model of these tokens, and the tokens as ranks among the used ids."""
-        ids, ranks, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-        spare = _SCALE - 16 * len(ids)
-        scaled = 16 + counts * spare // counts.sum()
-        scaled[np.argmax(scaled)] += _SCALE - scaled.sum()
+        if tokens.max() < MAX_COUNTED_ID:  # as in any usual vocabulary, which saves sorting the tokens
+            counts = np.bincount(tokens)
+            ids, ranks = np.flatnonzero(counts), (np.cumsum(counts > 0) - 1)[tokens]
+            counts = counts[ids]
+        else:
+            ids, ranks, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+        scale = 1 << max(_BITS, (32 * len(ids)).bit_length() - 1)
+        scaled = 16 + counts * (scale - 16 * len(ids)) // counts.sum()
+        scaled[np.argmax(scaled)] += scale - scaled.sum()
         return cls(ids.astype(np.uint32), scaled.astype(np.int64)), ranks
 
     def to_bytes(self) -> bytes:
@@ -82,7 +87,8 @@ class _Frequencies:
 class _Contexts:
     """What each block remembers after a context: the rank seen last, times 8, plus how often in a row it was right."""
 
-    def __init__(self, blocks: int):
+    def __init__(self, blocks: int, shares: np.ndarray):
+        self.shares = shares
         self.seen = np.zeros((2, blocks * _SLOTS), dtype=np.uint32)
         self.base = np.arange(blocks, dtype=np.int64) * _SLOTS
         self.one = np.zeros(blocks, dtype=np.int64)
@@ -93,8 +99,8 @@ class _Contexts:
         one, base = self.one[:live], self.base[:live]
         self.places = (base + ((one * 40503 + self.two[:live] * 10007 >> 3) & (_SLOTS - 1)), base + (one & (_SLOTS - 1)))
         self.found = tuple(seen.take(place) for seen, place in zip(self.seen, self.places))
-        end = _SHARES[0].take(self.found[0] & 7)
-        return self.found[0] >> 3, self.found[1] >> 3, end, end + _SHARES[1].take(self.found[1] & 7)
+        end = self.shares[0].take(self.found[0] & 7)
+        return self.found[0] >> 3, self.found[1] >> 3, end, end + self.shares[1].take(self.found[1] & 7)
 
     def learn(self, rank: np.ndarray) -> None:
         fresh = rank.astype(np.uint32) << 3
@@ -117,10 +123,11 @@ def encode_blocks(tokens: np.ndarray) -> tuple[bytes, list[bytes], list[int]]:
     """The frequencies, the coded blocks and the blocks' checksums of some tokens (one at least)."""
     frequencies, ranks = _Frequencies.count(tokens)
     blocks, live = _lanes(len(tokens))
-    grid = np.zeros(blocks * BLOCK, dtype=np.uint16)
+    grid = np.zeros(blocks * BLOCK, dtype=np.uint32)
     grid[: len(tokens)] = ranks
     grid = np.ascontiguousarray(grid.reshape(blocks, BLOCK).T)
-    contexts = _Contexts(blocks)
+    contexts, bits = _Contexts(blocks, frequencies.shares), _U(frequencies.bits)
+    scale = _U(1) << bits
     low, width = np.zeros(blocks, dtype=np.uint64), np.full(blocks, 1 << 48, dtype=np.uint64)
     digits = np.zeros((blocks, 2 * len(live) + 4), dtype=np.uint32)
     flat, at = digits.reshape(-1), np.arange(blocks, dtype=np.int64) * digits.shape[1]
@@ -129,13 +136,13 @@ def encode_blocks(tokens: np.ndarray) -> tuple[bytes, list[bytes], list[int]]:
     for step, n in enumerate(live.tolist()):
         rank = grid[step, :n]
         first, second, end_first, end_second = contexts.predict(n)
-        rest = _U(_SCALE) - end_second
+        rest = scale - end_second
         is_first, is_second = first == rank, second == rank
-        start = np.where(is_second, end_first, end_second + (below.take(rank) * rest >> _U(_BITS)))
-        stop = np.where(is_second, end_second, end_second + (above.take(rank) * rest >> _U(_BITS)))
+        start = np.where(is_second, end_first, end_second + (below.take(rank) * rest >> bits))
+        stop = np.where(is_second, end_second, end_second + (above.take(rank) * rest >> bits))
         start *= ~is_first
         stop = np.where(is_first, end_first, stop)
-        unit = width[:n] >> _U(_BITS)
+        unit = width[:n] >> bits
         low[:n] += unit * start
         width[:n] = unit * (stop - start)
         while len(small := np.flatnonzero(width[:n] < _U(1 << 32))):
@@ -168,18 +175,20 @@ def decode_blocks(model: bytes, coded: list[bytes], checksums: list[int], n_toke
     last = np.arange(1, blocks + 1, dtype=np.int64) * longest - 1
     code = (digits[:, 0] << _U(32)) | (digits[:, 1] << _U(16)) | digits[:, 2]
     width = np.full(blocks, 1 << 48, dtype=np.uint64)
-    grid = np.zeros((BLOCK, blocks), dtype=np.uint16)
-    contexts, below, above = _Contexts(blocks), frequencies.below, frequencies.below[1:]
+    grid = np.zeros((BLOCK, blocks), dtype=np.uint32)
+    contexts, below, above = _Contexts(blocks, frequencies.shares), frequencies.below, frequencies.below[1:]
+    bits, slot = _U(frequencies.bits), np.repeat(np.arange(len(frequencies.ids), dtype=np.uint32), frequencies.scaled)
+    scale = _U(1) << bits
     for step, n in enumerate(live.tolist()):
         first, second, end_first, end_second = contexts.predict(n)
-        unit = width[:n] >> _U(_BITS)
-        value = np.minimum(code[:n] // unit, _U(_SCALE - 1))
-        rest = _U(_SCALE) - end_second
+        unit = width[:n] >> bits
+        value = np.minimum(code[:n] // unit, scale - _U(1))
+        rest = scale - end_second
         inner = np.maximum(value, end_second) - end_second
-        rank = frequencies.slot.take((((inner + _U(1)) << _U(_BITS)) - _U(1)) // rest)
+        rank = slot.take((((inner + _U(1)) << bits) - _U(1)) // rest)
         is_first, is_second = value < end_first, value < end_second
-        start = np.where(is_second, end_first, end_second + (below.take(rank) * rest >> _U(_BITS)))
-        stop = np.where(is_second, end_second, end_second + (above.take(rank) * rest >> _U(_BITS)))
+        start = np.where(is_second, end_first, end_second + (below.take(rank) * rest >> bits))
+        stop = np.where(is_second, end_second, end_second + (above.take(rank) * rest >> bits))
         start *= ~is_first
         stop = np.where(is_first, end_first, stop)
         rank = np.where(is_first, first, np.where(is_second, second, rank))

@@ -64,10 +64,18 @@ def test_damaged_block_is_named():
     assert (decode_blocks(model, blocks, checksums, len(tokens)) == tokens).all()
     # Corrupted on purpose for this test.
     blocks[1] = blocks[1][:100] + b"\x00\x01\x02\x03" + blocks[1][104:]
-    with pytest.raises(ValueError, match="block 1 of 3"):
+    with pytest.raises(ValueError, match="block 1 of 9"):
         decode_blocks(model, blocks, checksums, len(tokens))
 
 
+def test_more_ids_than_sixteen_bits_hold():
+    tokens = np.random.default_rng(2).permutation(np.arange(70_000) * 11).astype(np.uint32)
+    far = np.append(tokens[:5000], np.uint32(4_000_000_000))
+    for some in (tokens, far, tokens[:1]):
+        model, blocks, checksums = encode_blocks(some)
+        assert (decode_blocks(model, blocks, checksums, len(some)) == some).all()
+
+
 def test_toxic_words_are_learned_and_located(spark):
     rng = random.Random(4)
     words = [f"word{i}" for i in range(50)]
