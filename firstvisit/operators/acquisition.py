@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstvisit.functions.calendar import local_date
 from firstvisit.operators.classify import assign_channels, default_traffic
 from firstvisit.spec import ReportSpec
 
@@ -18,6 +19,12 @@ def landing_conversions(classified: DataFrame) -> DataFrame:
     return counts.withColumn("conversion_rate", F.col("conversions") / F.col("sessions"))
 
 
+def acquired_users(classified: DataFrame) -> DataFrame:
+    """(user_pseudo_id, started, channel): each user's earliest first-visit session, given their starts in microseconds."""
+    earliest = F.min(F.struct("started", "ga_session_id", "channel")).alias("first")
+    return classified.groupBy("user_pseudo_id").agg(earliest).select("user_pseudo_id", "first.started", "first.channel")
+
+
 def cohort_value(classified: DataFrame, purchases: DataFrame, days: int) -> DataFrame:
     """Per acquisition channel: new users, how many bought within ``days`` of their first session, and for how much.
 
@@ -26,8 +33,7 @@ def cohort_value(classified: DataFrame, purchases: DataFrame, days: int) -> Data
     purchase meets at most one row of its user, so a busy buyer's rows don't
     multiply, and purchases are summed per user before they are moved on.
     """
-    earliest = F.min(F.struct("started", "ga_session_id", "channel")).alias("first")
-    users = classified.groupBy("user_pseudo_id").agg(earliest).select("user_pseudo_id", "first.started", "first.channel")
+    users = acquired_users(classified)
     since = F.col("event_timestamp") - F.col("started")
     bought = purchases.join(users, "user_pseudo_id").where(since.between(0, days * DAY_MICROS))
     bought = bought.groupBy("user_pseudo_id").agg(
@@ -62,3 +68,38 @@ def rule_changes(segmented: DataFrame, old: ReportSpec, new: ReportSpec) -> Data
     both = assign_channels(both, new).withColumnRenamed("channel", "new_channel")
     return both.groupBy("month", "old_channel", "new_channel").agg(
         F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_pseudo_id").alias("users"))
+
+
+def reconciled_purchases(purchases: DataFrame, hits: DataFrame, zone: str) -> DataFrame:
+    """Purchases and their value per day, by whether the recorded purchase, its hit in the events, or both exist.
+
+    Both tables have user_pseudo_id, ga_session_id and event_timestamp; a row
+    and a hit match if all three are equal, so a null matches nothing.
+    """
+    key = ["user_pseudo_id", "ga_session_id", "event_timestamp"]
+    hits = hits.select(*(F.col(name).alias(f"hit_{name}") for name in key)).distinct().withColumn("hit", F.lit(True))
+    recorded = purchases.select(*key, F.coalesce("value", F.lit(0)).alias("value"), F.lit(True).alias("recorded"))
+    equal = [F.col(name) == F.col(f"hit_{name}") for name in key]
+    status = F.when(F.col("recorded") & F.col("hit"), "matched").when(F.col("recorded"), "value_only").otherwise("hit_only")
+    day = F.date_format(local_date(F.timestamp_micros(F.coalesce("event_timestamp", "hit_event_timestamp")), zone), "yyyyMMdd")
+    return recorded.join(hits, equal, "full").groupBy(day.alias("day"), status.alias("status")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.coalesce(F.sum("value"), F.lit(0)).alias("value"))
+
+
+def user_profiles(sessions: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One row per user with a session: first channel, activity and purchases.
+
+    ``sessions`` are classified and have ``started`` (microseconds) and
+    ``dates``, the days of their events. Purchases are summed per user before
+    they meet the users.
+    """
+    first = F.min(F.struct("started", "ga_session_id", "channel", "source_medium")).alias("first")
+    # Equal lists of days are kept once, so what a busy user collects is bounded by the calendar.
+    days = F.array_distinct(F.flatten(F.collect_set("dates"))).alias("days")
+    users = sessions.groupBy("user_pseudo_id").agg(
+        first, days, F.coalesce(F.bool_or(F.col("session_number") == 1), F.lit(False)).alias("new_user"), F.count(F.lit(1)).alias("sessions"))
+    bought = purchases.groupBy("user_pseudo_id").agg(F.count(F.lit(1)).alias("purchases"), F.sum("value").alias("value"))
+    return users.join(bought, "user_pseudo_id", "left").select(
+        "user_pseudo_id", "new_user", F.col("first.channel").alias("first_channel"), F.col("first.source_medium").alias("first_source_medium"),
+        F.array_min("days").alias("first_seen"), F.array_max("days").alias("last_seen"), F.size("days").cast("long").alias("active_days"),
+        "sessions", *(F.coalesce(name, F.lit(0)).alias(name) for name in ("purchases", "value")))

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from firstvisit.jobs import acquisition, analytics, publishing, report, views
+from firstvisit.jobs import acquisition, analytics, publishing, report, users, views
 
 from .helpers import as_rows
 
@@ -54,6 +54,11 @@ CASES = {
     "channel_rule_coverage_by_month": (
         acquisition.channel_rule_coverage_by_month, acquisition.CHANNEL_RULE_COVERAGE_BY_MONTH_SQL),
     "channel_rule_preview": (acquisition.channel_rule_preview, acquisition.CHANNEL_RULE_PREVIEW_SQL),
+    "acquisition_funnel": (users.acquisition_funnel, users.ACQUISITION_FUNNEL_SQL),
+    "first_visit_page_flow": (users.first_visit_page_flow, users.FIRST_VISIT_PAGE_FLOW_SQL),
+    "channel_anomalies": (users.channel_anomalies, users.CHANNEL_ANOMALIES_SQL),
+    "reconcile_purchases": (users.reconcile_purchases, users.RECONCILE_PURCHASES_SQL),
+    "build_user_profiles": (users.build_user_profiles, users.BUILD_USER_PROFILES_SQL),
     "month_preflight": (publishing.month_preflight, publishing.MONTH_PREFLIGHT_SQL),
     "channel_share_by_month": (analytics.channel_share_by_month, analytics.CHANNEL_SHARE_BY_MONTH_SQL),
 }
