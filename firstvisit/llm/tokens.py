@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -51,15 +50,17 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Hashes of all pieces met, in order, and each piece's place in ``starts`` and ``counts``; far smaller than a dict.
+        self.known, self.places = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        self.pieces = 0
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
         self.starts = np.zeros(1 << 16, dtype=np.int64)
         self.counts = np.zeros(1 << 16, dtype=np.int64)
         self.used = 0
 
-    def _remember(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def _remember(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Stores new pieces' ids; returns the pieces' places in ``starts`` and ``counts``."""
-        first, total = len(self.known), len(self.known) + len(hashes)
+        first, total = self.pieces, self.pieces + len(counts)
         while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while total > len(self.starts):
@@ -69,24 +70,24 @@ class TextEncoder:
         self.counts[first:total] = counts
         self.starts[first:total] = self.used + np.cumsum(counts) - counts
         self.used += len(ids)
-        self.known.update(zip(hashes.tolist(), range(first, total)))
+        self.pieces = total
         return np.arange(first, total)
 
-    def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Encodes new pieces: words with a leading space as one string, all others one by one."""
         plain = (data[starts] == 32) & _LETTER[data[ends - 1]] & (ends - starts > 1) & ~_SPACE[data[np.minimum(starts + 1, ends - 1)]]
-        raw, places = data.tobytes(), np.zeros(len(hashes), dtype=np.int64)
+        raw, places = data.tobytes(), np.zeros(len(starts), dtype=np.int64)
         if plain.any():
             text = b"".join([raw[a:b] for a, b in zip(starts[plain].tolist(), ends[plain].tolist())])
             ids = np.array(self.tokenizer.encode(text.decode("utf-8"), add_special_tokens=False).ids, dtype=np.uint32)
             ends_at = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(ends[plain] - starts[plain])) + 1
-            places[plain] = self._remember(hashes[plain], ids, np.diff(ends_at, prepend=0))
+            places[plain] = self._remember(ids, np.diff(ends_at, prepend=0))
         if not plain.all():
             rest = ~plain
             texts = [raw[a:b].decode("utf-8") for a, b in zip(starts[rest].tolist(), ends[rest].tolist())]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             flat = np.array([i for ids in found for i in ids], dtype=np.uint32)
-            places[rest] = self._remember(hashes[rest], flat, np.array([len(ids) for ids in found], dtype=np.int64))
+            places[rest] = self._remember(flat, np.array([len(ids) for ids in found], dtype=np.int64))
         return places
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,11 +109,13 @@ class TextEncoder:
         ends = np.append(starts[1:], len(data))
         hashes = span_hashes(running_sums(data), starts, ends)
         distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        index = np.fromiter(map(self.known.get, distinct.tolist(), repeat(-1)), dtype=np.int64, count=len(distinct))
-        new = index < 0
+        at = np.searchsorted(self.known, distinct)
+        new = np.append(self.known, ~distinct[-1])[at] != distinct
         if new.any():
-            index[new] = self._learn(data, distinct[new], starts[first[new]], ends[first[new]])
-        piece = index[inverse]
+            learned = self._learn(data, starts[first[new]], ends[first[new]])
+            self.known, self.places = np.insert(self.known, at[new], distinct[new]), np.insert(self.places, at[new], learned)
+            at += np.cumsum(new) - new  # moved by the new pieces before them
+        piece = self.places[at][inverse]
         counts = self.counts[piece]
         before = np.zeros(len(piece) + 1, dtype=np.int64)
         np.cumsum(counts, out=before[1:])
