@@ -10,6 +10,7 @@ small groups, their overlaps counted fragment by fragment and summed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -205,6 +206,19 @@ def _compare(texts: DataFrame, rule: SimilarityRule) -> DataFrame:
     return texts.mapInArrow(run, "a long, b long")
 
 
+def _by_size(met: DataFrame, rule: SimilarityRule) -> DataFrame:
+    """Splits large groups of texts that met into groups of sets of similar size, as only these can be linked.
+
+    Linked sets lie in one band of sizes or in neighbouring ones; every set joins its own band and the next.
+    """
+    large = met.groupBy("component").count().where(F.col("count") > GROUP_TEXTS).select("component", F.lit(True).alias("large"))
+    # Bands are a little wider than linked sizes can differ, so that rounding parts none.
+    band = F.floor(F.log(F.col("n")) / math.log(100.1 / rule.percent))
+    bands = F.array(F.xxhash64("component", band), F.xxhash64("component", band + 1))
+    groups = F.when(F.col("large"), bands).otherwise(F.array("component"))
+    return met.join(large, "component", "left").select("row", "content", F.explode(groups).alias("component"))
+
+
 def similar_documents(docs: DataFrame, rule: SimilarityRule = SimilarityRule()) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the least doc_id that links lead to.
 
@@ -219,10 +233,11 @@ def similar_documents(docs: DataFrame, rule: SimilarityRule = SimilarityRule())
     keys = sets.select("content", F.explode("fragments").alias("key"))
     least = F.min("content").over(Window.partitionBy("key"))
     met = components(keys.select(F.col("content").alias("a"), least.alias("b")).where("a <> b"))
-    # One text stands for all with the same set; groups beyond GROUP_TEXTS are split into blocks that meet in pairs.
-    one_each = sets.where("size(fragments) > 0").groupBy("content").agg(F.min("row").alias("row"))
+    # One text stands for all with the same set; groups beyond GROUP_TEXTS are split by size, then into blocks that meet in pairs.
+    one_each = sets.where("size(fragments) > 0").groupBy("content").agg(F.min("row").alias("row"), F.min("n_shingles").alias("n"))
+    met = _by_size(met.withColumnRenamed("node", "content").join(one_each, "content"), rule)
     sizes = met.groupBy("component").agg(F.ceil(F.count("*") / GROUP_TEXTS).cast("int").alias("blocks"))
-    met = met.withColumnRenamed("node", "content").join(sizes, "component").join(one_each, "content")
+    met = met.join(sizes, "component")
     block = F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), block))

@@ -43,8 +43,9 @@ def linked_by_brute_force(rows: list[tuple], words: int, percent: int) -> dict:
     return {row[0]: (len(s), least[r]) for row, s, r in zip(rows, sets, root)}
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
-def test_components_equal_brute_force(spark, words, percent):
+@pytest.mark.parametrize("words, percent, group", [(3, 90, 1000), (5, 80, 1000), (5, 80, 3)])
+def test_components_equal_brute_force(spark, monkeypatch, words, percent, group):
+    monkeypatch.setattr("firstvisit.llm.ngram_join.GROUP_TEXTS", group)
     rows = near_copies(words)
     got = similar_documents(spark.createDataFrame(rows, SCHEMA).coalesce(2), SimilarityRule(words, percent)).collect()
     assert {r[0]: (r[1], r[2]) for r in got} == linked_by_brute_force(rows, words, percent)
