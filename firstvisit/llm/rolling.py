@@ -48,6 +48,8 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
         last = min(max(last, first + 1), len(column))
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
+    # Workers stay after their tasks; the executor's other tasks need what they don't use.
+    pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=2)
