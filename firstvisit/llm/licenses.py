@@ -27,8 +27,12 @@ _CC_NOTICE = "licensed under a Creative Commons {} 4.0 International License."
 TEMPLATES = {
     "MIT": ("Released under the MIT License.",
             "Licensed under the MIT License.",
+            "Distributed under the MIT License.",
+            "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
+                   "Licensed under Apache 2.0",
+                   "SPDX-License-Identifier: Apache-2.0",
                    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     "GPL-2.0": (_GNU_SHORT.format("General Public License", "2"), _GNU_NOTICE.format("General Public License", "2")),
     "GPL-3.0": (_GNU_SHORT.format("General Public License", "3"), _GNU_NOTICE.format("General Public License", "3")),
@@ -41,6 +45,8 @@ TEMPLATES = {
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
             "provided that the above copyright notice and this permission notice appear in all copies."),
     "BSD": ("Licensed under the BSD License.",
+            "Released under the BSD 3-Clause License",
+            "SPDX-License-Identifier: BSD-3-Clause",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", _CC_NOTICE.format("Attribution")),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", _CC_NOTICE.format("Attribution-ShareAlike")),
