@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,19 +29,20 @@ COMMON = 1 << 12
 # Lines of at most so many words have their parity in 64 bits, longer ones in 128.
 FOLDED_WORDS = 64
 
-_SPACES = "[ \t\r\f\x0b]+"
 _WORD = "[^ \t\r\f\x0b]"
 _LINE = ["row", "number"]
 
 
 def _words(line: str) -> Column:
-    """The words of a line that has any."""
-    return F.split(F.btrim(F.lower(F.col(line)), F.lit(" \t\r\f\x0b")), _SPACES)
+    """The words of a line."""
+    # Splitting at one plain character is much faster than at a pattern.
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\r\f\x0b", F.lower(F.col(line)))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _level(count: int) -> int:
-    """A printable code for a frequency, greater for greater ones."""
-    return 32 + round(2 * math.log2(count + 1))
+    """A small number for a frequency, greater for greater ones."""
+    return round(2 * math.log2(count + 1))
 
 
 def _rarity(lines: DataFrame) -> Callable[[Column], Column]:
@@ -50,13 +52,12 @@ def _rarity(lines: DataFrame) -> Callable[[Column], Column]:
         return F.shiftrightunsigned(word, 64 - GROUP_BITS)
 
     # At most 2**GROUP_BITS frequencies, whatever the corpus.
-    words = lines.select(F.explode(F.split(F.lower("line"), _SPACES)).alias("word"))
+    words = lines.select(F.explode(_words("line")).alias("word"))
     counts = dict(words.groupBy(group(F.xxhash64("word")).alias("group")).count().collect())
-    table = F.lit(bytes(_level(counts.get(g, 0)) for g in range(1 << GROUP_BITS)))
+    levels = F.split(F.lit(",".join(str(_level(counts.get(g, 0))) for g in range(1 << GROUP_BITS))), ",").cast("array<long>")
 
     def order(word: Column) -> Column:
-        rarity = F.ascii(F.substr(table, (group(word) + 1).cast("int"), F.lit(1)).cast("string"))
-        return F.shiftleft(rarity.cast("long"), 56).bitwiseOR(word.bitwiseAND(F.lit((1 << 56) - 1)))
+        return F.shiftleft(F.get(levels, group(word).cast("int")), 56).bitwiseOR(word.bitwiseAND(F.lit((1 << 56) - 1)))
 
     return order
 
@@ -64,22 +65,21 @@ def _rarity(lines: DataFrame) -> Callable[[Column], Column]:
 def _distinct_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """(row, number, n, low, high, rarest): where each distinct line stands first, its number of words and the rarest.
 
-    Each word flips one of 128 bits in ``low`` and ``high``, so two sets differ in at least as many words as
-    bits. For short lines the two halves are folded into ``low``, which saves room.
+    Each word flips one of 64 bits in ``low``, so two sets differ in at least as many words as bits. For long
+    lines half of the words flip bits in ``high`` instead.
     """
     lines = docs.select("row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.where(F.col("line").rlike(_WORD))
-    hashes = F.transform(F.transform(_words("line"), lambda word: F.xxhash64(word)), _rarity(lines))
+    order = _rarity(lines)
+    hashes = F.transform(_words("line"), lambda word: order(F.xxhash64(word)))
     lines = lines.select(F.xxhash64("line").alias("content"), F.struct(*_LINE).alias("at"), F.sort_array(F.array_distinct(hashes)).alias("words"))
     n = F.size("words")
-    low, high = (F.expr(f"""aggregate(words, 0L, (bits, word) ->
-        bits ^ shiftleft((shiftright(word, 6) & 1L) ^ {half}L, cast(word & 63L as int)))""") for half in (0, 1))
+    folded, half = (F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ shiftleft({flipped}, cast(word & 63L as int)))")
+                    for flipped in ("1L", "shiftright(word, 6) & 1L"))
+    high = F.when(n > FOLDED_WORDS, half).otherwise(0)
     rarest = F.slice("words", F.lit(1), n - F.ceil(n * similarity).cast("int") + 1)
-    lines = lines.select("content", "at", F.struct(n.alias("n"), low.alias("low"), high.alias("high"), rarest.alias("rarest")).alias("line"))
-    first = lines.groupBy("content").agg(F.min("at").alias("at"), F.first("line").alias("line")).select("at.*", "line.*")
-    folded = F.col("n") <= FOLDED_WORDS
-    return first.withColumns({"low": F.when(folded, F.col("low").bitwiseXOR(F.col("high"))).otherwise(F.col("low")),
-                              "high": F.when(folded, 0).otherwise(F.col("high"))})
+    lines = lines.select("content", "at", F.struct(n.alias("n"), folded.bitwiseXOR(high).alias("low"), high.alias("high"), rarest.alias("rarest")).alias("line"))
+    return lines.groupBy("content").agg(F.min("at").alias("at"), F.first("line").alias("line")).select("at.*", "line.*")
 
 
 def _rare_words(lines: DataFrame) -> DataFrame:
@@ -89,13 +89,14 @@ def _rare_words(lines: DataFrame) -> DataFrame:
 def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
     """(row, number, earlier): lines that share a rare word with an earlier line and can still be similar enough to it."""
     before = F.struct("b.row", "b.number") < F.struct("a.row", "a.number")
-    # A line already known to repeat another has a negative length: it needs no partner, but can be one.
+    # A line already known to repeat another has a negative length: it needs no partner, but can be one. The first
+    # comparison below fails for it; a filter of its own would keep Spark from using one shuffle for both sides.
     n_a, n_b = F.col("a.n"), F.abs("b.n")
     # If this is the first word that the two share, they share at most as many as follow in the shorter rest.
     shared = F.least(n_a - F.col("a.place"), n_b - F.col("b.place"))
     low, high = (F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}")) for half in ("low", "high"))
     differing = F.when((F.col("a.high") == 0) | (F.col("b.high") == 0), F.bit_count(low.bitwiseXOR(high))).otherwise(F.bit_count(low) + F.bit_count(high))
-    similar = (n_a > 0) & (shared * (1 + similarity) >= (n_a + n_b) * similarity) & (differing * (1 + similarity) <= (n_a + n_b) * (1 - similarity))
+    similar = (shared * (1 + similarity) >= (n_a + n_b) * similarity) & (differing * (1 + similarity) <= (n_a + n_b) * (1 - similarity))
     pairs = later.alias("a").join(earlier.alias("b"), "word").where(before & similar)
     return pairs.select("a.row", "a.number", F.struct("b.row", "b.number").alias("earlier"))
 
