@@ -154,10 +154,10 @@ def rolling_users(classified: DataFrame, days: DataFrame, window_days: int = 7)
 
 def channel_shares(reports: DataFrame) -> DataFrame:
     """Each month's channel rows with the month total and share (NULL when the total is 0)."""
-    totals = reports.where(F.col("level") == F.lit("total")).select("month", F.col("users").alias("total_users"))
-    channels = reports.where(F.col("level") == F.lit("channel")).select("month", "channel", "users")
+    total = F.max(F.when(F.col("level") == F.lit("total"), F.col("users"))).over(Window.partitionBy("month"))
+    rows = reports.where(F.col("level").isin("total", "channel")).withColumn("total_users", total)
     share = F.when(F.col("total_users") != F.lit(0), F.col("users") / F.col("total_users"))
-    return channels.join(totals, "month").select(
+    return rows.where(F.col("level") == F.lit("channel")).select(
         "month", "channel", "users", "total_users", share.cast("double").alias("share")
     )
 
