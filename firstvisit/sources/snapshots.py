@@ -22,12 +22,18 @@ def _newest(spark: SparkSession, path: str):
     return spark.read.schema(VERSIONS).parquet(f"{path}/versions").orderBy(F.desc("version")).first()
 
 
+def newest_folder(spark: SparkSession, path: str) -> str | None:
+    """Where the rows of the newest version are, or None if there is no version yet."""
+    newest = _newest(spark, path)
+    return newest and f"{path}/{newest.folder}"
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of the table at ``path``."""
-    newest = _newest(spark, path)
-    if newest is None:
+    folder = newest_folder(spark, path)
+    if folder is None:
         raise FileNotFoundError(f"no table at {path}")
-    return spark.read.parquet(f"{path}/{newest.folder}")
+    return spark.read.parquet(folder)
 
 
 def replace_snapshot(frame: DataFrame, path: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Each micro-batch of events is reduced to partial sessions with the same
 mergeable min/max aggregates the batch report uses, and these are appended to a
-state table. Readers merge the parts of a session by (user, session id).
-Nothing is ever replaced: a stop at any moment loses nothing, and because every
-aggregate is a min or a max, a re-delivered shard or a batch replayed after a
-restart adds rows that change no result.
+state table. Readers merge the parts of a session by (user, session id). When
+most rows are such parts, a run ends by writing the merged sessions as a new
+table beside the old one, which then takes its place in one step. A stop at any
+moment loses nothing, and because every aggregate is a min or a max, a
+re-delivered shard or a batch replayed after a restart changes no result.
 """
 
 from __future__ import annotations
@@ -18,9 +19,22 @@ from firstvisit.operators.flatten import flatten_events, identified_events
 from firstvisit.operators.segments import segment_sessions
 from firstvisit.operators.sessions import SESSION_KEY, finish_sessions, session_aggregates
 from firstvisit.schema import EVENT_SCHEMA
+from firstvisit.sources.snapshots import newest_folder, replace_snapshot
 from firstvisit.sources.storage import path_exists
 from firstvisit.spec import DEFAULT_SPEC, ReportSpec
 
+# A run ends by merging the state once it holds more rows for a session than this on average.
+MAX_PARTS = 2
+
+
+def _merged(state_dir: str) -> str:
+    return f"{state_dir.rstrip('/')}_merged"
+
+
+def state_folder(spark: SparkSession, state_dir: str) -> str:
+    """Where the state's rows are: the newest merged table, or ``state_dir`` itself before the first merge."""
+    return newest_folder(spark, _merged(state_dir)) or state_dir
+
 
 def partial_sessions(events: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Session-state rows of one batch of raw events, still holding the ordered structs."""
@@ -31,7 +45,8 @@ def partial_sessions(events: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> Data
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """One state row per session: the min/max of its parts' mins and maxes. No state yet means no rows."""
     schema = partial_sessions(spark.createDataFrame([], EVENT_SCHEMA)).schema
-    parts = spark.read.schema(schema).parquet(state_dir) if path_exists(spark, state_dir) else spark.createDataFrame([], schema)
+    folder = state_folder(spark, state_dir)
+    parts = spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
     return parts.groupBy(*SESSION_KEY).agg(
         F.min("session_date").alias("session_date"),
         F.max("session_number").alias("session_number"),
@@ -40,6 +55,19 @@ def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
+def merge_parts(spark: SparkSession, state_dir: str) -> None:
+    """Replaces the state by one row per session if it holds more than ``MAX_PARTS`` on average.
+
+    The table so grows with the sessions, not with the deliveries, and is
+    rewritten only after it has doubled. No stream may write to the state meanwhile.
+    """
+    folder = state_folder(spark, state_dir)
+    if path_exists(spark, folder):
+        rows, found = spark.read.parquet(folder).agg(F.count(F.lit(1)), F.approx_count_distinct(F.xxhash64(*SESSION_KEY))).first()
+        if rows > MAX_PARTS * found:
+            replace_snapshot(read_state(spark, state_dir), _merged(state_dir))
+
+
 def compact_state(spark: SparkSession, state_dir: str, new_dir: str) -> None:
     """Writes the merged state to ``new_dir``, which must not exist yet.
 
@@ -70,12 +98,12 @@ def events_stream(spark: SparkSession, landing_dir: str, files_per_batch: int |
 
 def append_batch(batch: DataFrame, state_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> None:
     """Adds the partial sessions of one batch of events to the state table."""
-    partial_sessions(batch, spec).write.mode("append").parquet(state_dir)
+    partial_sessions(batch, spec).write.mode("append").parquet(state_folder(batch.sparkSession, state_dir))
 
 
 def run_session_upsert(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
                        files_per_batch: int | None = None, spec: ReportSpec = DEFAULT_SPEC) -> None:
-    """Processes every event file not yet seen into the sessions state, then stops.
+    """Processes every event file not yet seen into the sessions state, merges it if need be, then stops.
 
     The stream's checkpoint records which files were committed, so a stopped
     run resumes from the last committed batch.
@@ -88,3 +116,4 @@ def run_session_upsert(spark: SparkSession, landing_dir: str, state_dir: str, ch
         .start()
     )
     query.awaitTermination()
+    merge_parts(spark, state_dir)

@@ -93,6 +93,31 @@ def test_stop_between_state_and_checkpoint_changes_nothing(spark, tmp_path, monk
         assert sessions.read_sessions(spark, folder).count() == 5
 
 
+def test_state_grows_with_sessions_not_with_deliveries(spark, tmp_path, monkeypatch):
+    landing, state, ckpt = (str(tmp_path / p) for p in ("landing", "state", "ckpt"))
+    rows = lambda: spark.read.parquet(sessions.state_folder(spark, state)).count()
+    for _ in range(2):
+        _deliver(spark, SECOND, landing)
+        sessions.run_session_upsert(spark, landing, state, ckpt)
+    found = sessions.read_sessions(spark, state).count()
+    assert rows() == 2 * found
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    _deliver(spark, SECOND, landing)
+    monkeypatch.setattr(sessions, "replace_snapshot", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        sessions.run_session_upsert(spark, landing, state, ckpt)
+    monkeypatch.undo()
+    assert rows() == 3 * found
+    sessions.run_session_upsert(spark, landing, state, ckpt)
+    assert rows() == found
+    _deliver(spark, FIRST, landing)
+    sessions.run_session_upsert(spark, landing, state, ckpt)
+    assert {r.session_date: r.users for r in sessions.read_daily_first_visits(spark, state).collect()} == {"20270105": 1, "20270106": 1}
+
+
 def test_no_state_means_no_sessions(spark, tmp_path):
     assert sessions.read_sessions(spark, str(tmp_path / "none")).count() == 0
 
