@@ -10,6 +10,7 @@ import pytest
 from firstvisit.llm.line_dedup import drop_repeated_lines
 from firstvisit.llm.ngram_join import SimilarityRule, similar_documents
 from firstvisit.llm.repeats import remove_repeats
+from firstvisit.llm.tables import written
 
 SCHEMA = "doc_id long, text string, row string, content int"
 
@@ -51,6 +52,21 @@ def test_components_equal_brute_force(spark, monkeypatch, words, percent, group)
     assert {r[0]: (r[1], r[2]) for r in got} == linked_by_brute_force(rows, words, percent)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    tables = {}
+
+    def kept(frame, purpose):
+        tables[purpose] = written(frame, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr("firstvisit.llm.ngram_join.written", kept)
+    opening = "these ten words open every text of the whole table"
+    rows = [(i, f"{opening} {i}a {i}b", None, None) for i in range(2000)] + [(5000, f"{opening} {7}a {7}b", None, None)]
+    got = similar_documents(spark.createDataFrame(rows, SCHEMA), SimilarityRule(5, 80)).collect()
+    assert {r[0] for r in got if r[0] != r[2]} == {5000}
+    assert tables["meetings"].count() < 100
+
+
 def test_removed_bytes_equal_brute_force(spark):
     rng, length = random.Random(3), 40
     passages = ["".join(rng.choice("abé \n") for _ in range(rng.randint(20, 90))) for _ in range(12)]
