@@ -13,7 +13,7 @@ from firstvisit.jobs import publishing, views
 from firstvisit.operators.flatten import flatten_events
 from firstvisit.operators.ranking import with_positions
 from firstvisit.schema import EXPORT_LOG_SCHEMA, MONTH_INDEX_SCHEMA, MONTH_REQUEST_SCHEMA
-from firstvisit.sources import event_table
+from firstvisit.sources import event_table, storage
 from firstvisit.spec import ReportSpec
 
 from .helpers import event, events_frame, param
@@ -160,3 +160,13 @@ def test_pages_of_the_detail_table_follow_each_other(spark, sf001):
     whole = views.page_detail(spark, sf001, size=100_000).collect()
     pages = [row for page in (1, 2, 3) for row in views.page_detail(spark, sf001, page=page, size=7).collect()]
     assert sorted(pages) == sorted(whole)[:21] and views.page_detail(spark, sf001, page=100_000).count() == 0
+
+
+def test_partitioned_writes_keep_all_rows(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, rows = spark.conf.get(setting), spark.range(0, 1000, 1, 2).selectExpr("id", "id % 7 part")
+    for files in (100, 2):  # with 2, most partitions are written after sorting the rest
+        monkeypatch.setattr(storage, "OPEN_FILES", files)
+        storage.write_partitioned(rows, str(tmp_path / str(files)), "part")
+        assert sorted(spark.read.parquet(str(tmp_path / str(files))).collect()) == sorted(rows.collect())
+        assert spark.conf.get(setting) == before
