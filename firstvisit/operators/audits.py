@@ -1,14 +1,17 @@
 """Checks of the raw exports: malformed rows, copies, late filing, arrival lag and heavy users.
 
 They read raw rows (not sessions), so each is one scan plus one or two
-shuffles keyed by something that spreads well: a whole row, a shard, a
+shuffles keyed by something that spreads well: the hash of a row, a shard, a
 (shard, day) pair or a user. Nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from firstvisit.functions.calendar import day_end_instant, shard_month
 from firstvisit.functions.params import has_int_param, has_repeated_key, param_value
@@ -21,21 +24,34 @@ def _flag(cond) -> F.Column:
     return F.coalesce(cond, F.lit(False)).cast("long")
 
 
-def row_copies(events: DataFrame) -> DataFrame:
-    """Each distinct raw row once, with ``copies``: how often it occurs (NULL equals NULL).
+def _presence(value: Column, kind: DataType) -> list[Column]:
+    """What a hash of ``value`` leaves out: which of its parts are NULL, and the lengths of its arrays."""
+    if isinstance(kind, StructType):
+        return [value.isNull(), *(mark for f in kind.fields for mark in _presence(value[f.name], f.dataType))]
+    if isinstance(kind, ArrayType):
+        parts = F.transform(value, lambda part: F.struct(*_presence(part, kind.elementType)))
+        return [F.coalesce(F.size(value), F.lit(-1)), parts]
+    return [value.isNull()]
+
+
+def row_copies(events: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of each distinct raw row once, with ``copies``: how often it occurs (NULL equals NULL).
 
-    Grouping by every column, nested ones included, compares rows exactly;
-    the shuffle is keyed by the whole row, so no user or shard can skew it,
-    and repeated rows are combined map-side before they are shuffled.
+    Rows are the same if their shard, their time in microseconds and a 64-bit
+    hash of all columns, nested ones included, are equal. So a row is shuffled
+    without its parameters; the shuffle is keyed by the hash, so no user or
+    shard can skew it, and repeated rows are combined map-side before.
     """
-    return events.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    marks = [mark for f in EVENT_SCHEMA.fields for mark in _presence(F.col(f.name), f.dataType)]
+    kept = events.select("shard", "event_timestamp", *columns, F.xxhash64(*RAW_COLUMNS, *marks).alias("row_hash"))
+    return kept.groupBy(*kept.columns).agg(F.count(F.lit(1)).alias("copies")).drop("row_hash")
 
 
 def event_quality(events: DataFrame) -> DataFrame:
     """Per shard: all rows and the rows that cannot form sessions or carry malformed parameters.
 
-    Flags are evaluated once per distinct row and weighted by its copies, so
-    the repeat count and the per-flag counts come out of one pass.
+    Flags are kept as the bits of one number per distinct row and weighted by
+    its copies, so the repeat count and the per-flag counts come out of one pass.
     """
     bag = F.col("event_params")
     sid_entry = F.filter(bag, lambda p: p["key"] == F.lit("ga_session_id"))
@@ -53,9 +69,10 @@ def event_quality(events: DataFrame) -> DataFrame:
         "repeated_key": has_repeated_key(bag),
     }
     copies = F.col("copies")
-    per_shard = row_copies(events).groupBy("shard").agg(
+    bits = reduce(Column.bitwiseOR, [F.shiftleft(_flag(c), i) for i, c in enumerate(flags.values())])
+    per_shard = row_copies(events, bits.alias("flags")).groupBy("shard").agg(
         F.sum(copies).alias("rows"),
-        *[F.sum(_flag(c) * copies).alias(name) for name, c in flags.items()],
+        *[F.sum(F.getbit("flags", F.lit(i)) * copies).alias(name) for i, name in enumerate(flags)],
         F.sum(copies - F.lit(1)).alias("repeated_rows"),
     )
     return per_shard.select("shard", *[F.col(c).cast("long").alias(c) for c in ["rows", *flags, "repeated_rows"]])
@@ -64,7 +81,7 @@ def event_quality(events: DataFrame) -> DataFrame:
 def duplicate_rows(events: DataFrame) -> DataFrame:
     """Raw rows that occur two or more times, with their number of copies."""
     return (
-        row_copies(events)
+        row_copies(events, "user_pseudo_id", "event_name")
         .where(F.col("copies") >= F.lit(2))
         .select("user_pseudo_id", "event_timestamp", "event_name", "shard", F.col("copies").cast("long"))
     )
