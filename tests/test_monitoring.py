@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstvisit.jobs import analytics, publishing
+from firstvisit.operators import audits
 from firstvisit.spec import ORGANIC, REFERRAL, SEARCH_ADS
 
-from .helpers import event, events_frame
+from .helpers import event, events_frame, param, traffic
 
 SITE = "https://www.shop.example"
 SECOND = 1_000_000
@@ -88,3 +89,19 @@ def test_estimates_of_small_groups_are_exact(spark, tmp_path):
     assert [tuple(r) for r in analytics.approx_session_duration_quantiles(spark, folder).collect()] == [(SEARCH_ADS, 5, 30, 50)]
     # Three of 400 page views are just enough to be listed.
     assert {tuple(r) for r in analytics.approx_top_landing_pages(spark, folder).collect()} == {("/plans", 10), ("/help", 3)}
+
+
+def test_copies_are_told_apart_without_shuffling_parameters(spark):
+    """Rows that differ only in where a value is missing are no copies."""
+    bags = [None, [], [param("a", "x")], [param("x", "a")], [param("a")], [param("a", int_value=1)], [param(None, "a")], [{"key": "a", "value": None}],
+            [None], [param("a"), None], [None, param("a")]]
+    clicks = [None, traffic("a"), traffic(None, "a"), traffic(None, None, "a"), traffic(), {"cross_channel_campaign": None, "manual_campaign": None}]
+    rows = [event("u", 1, bag=bag, last_click=None) for bag in bags if bag is not None] + [event("u", 1, bag=[], last_click=click) for click in clicks[1:]]
+    rows.append(("u", "20270105", 1, "page_view", None, None, "20270105"))
+    frame = events_frame(spark, rows)
+    assert audits.duplicate_rows(frame).count() == 0
+    twice = audits.duplicate_rows(frame.unionAll(frame))
+    assert [r["copies"] for r in twice.collect()] == [2] * len(rows)
+    assert audits.event_quality(frame.unionAll(frame)).first()["repeated_rows"] == len(rows)
+    plan = twice._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "event_params" in line]
