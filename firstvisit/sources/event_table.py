@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstvisit.schema import EVENT_SCHEMA
-from firstvisit.sources.storage import path_exists
+from firstvisit.sources.storage import path_exists, write_partitioned
 
 MANIFEST = "version long, shard string, folder string, rows long, exported_at timestamp, exports long"
 
@@ -75,7 +75,7 @@ def replace_shards(events: DataFrame, path: str, shards: dict[str, ShardEntry])
     spark = events.sparkSession
     before = read_manifest(spark, path)
     folder = f"written=run-{uuid.uuid4().hex}"
-    events.sortWithinPartitions("shard").write.partitionBy("shard").parquet(f"{path}/{folder}")
+    write_partitioned(events, f"{path}/{folder}", "shard")
     found = spark.read.schema(EVENT_SCHEMA).parquet(f"{path}/{folder}").groupBy("shard").count()
     written = {row["shard"]: row["count"] for row in found.collect()}  # one row per shard
     wrong = {s: written.get(s, 0) for s, e in shards.items() if 0 <= e.rows != written.get(s, 0)}
