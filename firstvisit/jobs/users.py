@@ -21,7 +21,7 @@ from firstvisit.plans import pipeline
 from firstvisit.schema import EVENT_SCHEMA
 from firstvisit.sources.events import read_events, scan_events
 from firstvisit.sources.snapshots import replace_snapshot
-from firstvisit.sources.storage import fresh_folder
+from firstvisit.sources.storage import fresh_folder, write_partitioned
 from firstvisit.spec import DEFAULT_SPEC, ReportSpec
 
 # Viewing the plans, joining, and buying: event names with the beginning of the path.
@@ -77,7 +77,7 @@ def share_events(spark: SparkSession, data_dir: str, start: str = START, end: st
     """
     out = out or fresh_folder(spark, "shared-events")
     events = scan_events(spark, table(data_dir, "web_events"), start, end)
-    shareable(events, (key or secrets.token_hex(32)).encode("utf-8")).write.partitionBy("shard").parquet(out)
+    write_partitioned(shareable(events, (key or secrets.token_hex(32)).encode("utf-8")), out, "shard")
     return read_events(spark, out).select(*EVENT_SCHEMA.fieldNames())
 
 
