@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from firstvisit.llm import line_dedup
 from firstvisit.llm.line_dedup import drop_repeated_lines
 from firstvisit.llm.ngram_join import SimilarityRule, similar_documents
 from firstvisit.llm.repeats import remove_repeats
@@ -140,6 +141,21 @@ def test_variants_of_common_words(spark, monkeypatch):
     assert {r[0]: r[1] for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
 
 
+def test_variants_of_one_line_are_not_all_compared(spark, monkeypatch):
+    compared, candidates = [], line_dedup._candidates
+
+    def counted(*args):
+        found = candidates(*args)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(line_dedup, "_candidates", counted)
+    line = " ".join(f"w{i}" for i in range(20))
+    rows = [(i, f"{line} variant{i}" if i else line, "x", 0) for i in range(300)]
+    assert {r[0]: r[1] for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == {i: "" if i else line for i in range(300)}
+    assert sum(compared) < 1000
+
+
 @pytest.mark.parametrize("words, more", [(28, 7), (56, 14), (92, 23), (28, 8)])
 def test_lines_at_the_exact_similarity_match(spark, words, more):
     line = " ".join(f"w{i}" for i in range(words))
