@@ -156,6 +156,21 @@ def test_variants_of_one_line_are_not_all_compared(spark, monkeypatch):
     assert sum(compared) < 1000
 
 
+def test_variants_with_rare_words_of_their_own_are_not_all_compared(spark, monkeypatch):
+    compared, candidates = [], line_dedup._candidates
+
+    def counted(*args):
+        found = candidates(*args)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(line_dedup, "_candidates", counted)
+    line = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, f"{line} new{i} other{i}", "x", 0) for i in range(300)]
+    assert {r[0]: r[1] for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == {i: "" if i else rows[0][1] for i in range(300)}
+    assert sum(compared) < 3000
+
+
 @pytest.mark.parametrize("words, more", [(28, 7), (56, 14), (92, 23), (28, 8)])
 def test_lines_at_the_exact_similarity_match(spark, words, more):
     line = " ".join(f"w{i}" for i in range(words))
